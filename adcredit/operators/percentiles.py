@@ -40,11 +40,15 @@ def exact_percentiles(values: DataFrame, value: str, quantiles: Sequence[float],
                       by: Sequence[str] = (), bucket_width: float = 1.0 / 24.0) -> DataFrame:
     """Continuous percentiles of ``value`` per group ``by``: columns ``*by, quantile, value``.
 
-    NULL values are skipped.  Groups without values produce no rows; use
-    :func:`percentiles_or_null` for a one-row-per-quantile global result.
+    NULL values are skipped and NULL group keys form groups of their own.  Groups
+    without values produce no rows; use :func:`percentiles_or_null` for a
+    one-row-per-quantile global result.
     """
-    by = list(by)
-    v = values.where(F.col(value).isNotNull()).select(*by, F.col(value).cast("double").alias("_v"))
+    group_cols = list(by)
+    # One struct key: struct equality treats NULL fields as equal, so NULL groups join.
+    by = ["_g"] if group_cols else []
+    key = [F.struct(*group_cols).alias("_g")] if group_cols else []
+    v = values.where(F.col(value).isNotNull()).select(*key, F.col(value).cast("double").alias("_v"))
     v = v.withColumn("_bk", F.floor(F.col("_v") / F.lit(bucket_width)))
 
     hist = v.groupBy(*by, "_bk").agg(F.count(F.lit(1)).alias("_cnt"))
@@ -83,7 +87,7 @@ def exact_percentiles(values: DataFrame, value: str, quantiles: Sequence[float],
         F.max(F.when(F.col("_side") == 1, F.col("_v"))).alias("_hi"),
         F.max("_frac").alias("_frac"),
     )
-    return ends.select(*by, "quantile",
+    return ends.select(*[F.col(f"_g.{c}").alias(c) for c in group_cols], "quantile",
                        (F.col("_lo") + F.col("_frac") * (F.col("_hi") - F.col("_lo"))).alias("value"))
 
 

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from adcredit.config import AD_FEEDS
 from adcredit.functions.columns import day, is_paid
 from adcredit.operators import audits, metrics, touches
+from adcredit.plans import common_sql as csql
 from adcredit.schemas import GRAIN, UTM
 from adcredit.sources.tables import MarketingTables, tag_ad_feeds
 
@@ -140,3 +141,125 @@ def ad_spend_quality_report(spark: SparkSession, folder: str) -> DataFrame:
     t = MarketingTables.load(spark, folder)
     tagged = tag_ad_feeds(**{AD_FEEDS[0]: t.vk_ads, AD_FEEDS[1]: t.ya_ads})
     return audits.ad_spend_quality_report(tagged, AD_FEEDS)
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+_UNPAID = "(medium IS NULL OR medium NOT IN ('cpc', 'cpm', 'cpa', 'youtube', 'cpp', 'tg', 'social'))"
+_PAID = "COALESCE(medium IN ('cpc', 'cpm', 'cpa', 'youtube', 'cpp', 'tg', 'social'), FALSE)"
+_LOOKS_PAID = "COALESCE(lower(trim(medium)) IN ('cpc', 'cpm', 'cpa', 'youtube', 'cpp', 'tg', 'social'), FALSE)"
+
+ORGANIC_VISITORS_DAILY_SQL = """
+SELECT CAST(visit_date AS DATE) AS visit_date, COUNT(DISTINCT visitor_id) AS organic_visitors
+FROM sessions WHERE """ + _UNPAID + """
+GROUP BY 1 ORDER BY 1 ASC NULLS LAST"""
+
+ORGANIC_VS_PAID_DAILY_SQL = """
+WITH per_visitor AS (
+    SELECT CAST(visit_date AS DATE) AS visit_date, visitor_id,
+           BOOL_OR(""" + _PAID + """) AS p, BOOL_OR(NOT """ + _PAID + """) AS o
+    FROM sessions WHERE visit_date IS NOT NULL GROUP BY 1, 2
+),
+spend AS (
+    SELECT CAST(campaign_date AS DATE) AS visit_date, CAST(SUM(daily_spent) AS BIGINT) AS total_spend
+    FROM (SELECT * FROM vk_ads UNION ALL SELECT * FROM ya_ads) GROUP BY 1
+)
+SELECT v.visit_date,
+       COUNT(v.visitor_id) FILTER (WHERE v.p) AS paid_visitors,
+       COUNT(v.visitor_id) FILTER (WHERE v.o) AS organic_visitors,
+       COUNT(v.visitor_id) FILTER (WHERE v.p AND v.o) AS both_visitors,
+       ANY_VALUE(s.total_spend) AS total_spend
+FROM per_visitor AS v LEFT JOIN spend AS s ON s.visit_date = v.visit_date
+GROUP BY v.visit_date"""
+
+ORGANIC_SPEND_CORRELATION_SQL = """
+WITH o AS (
+    SELECT CAST(visit_date AS DATE) AS d, COUNT(DISTINCT visitor_id) AS x
+    FROM sessions WHERE visit_date IS NOT NULL AND """ + _UNPAID + """ GROUP BY 1
+),
+s AS (
+    SELECT CAST(campaign_date AS DATE) AS d, SUM(daily_spent) AS y
+    FROM (SELECT * FROM vk_ads UNION ALL SELECT * FROM ya_ads) GROUP BY 1
+),
+j AS (SELECT CAST(o.x AS DOUBLE) AS x, CAST(s.y AS DOUBLE) AS y FROM o JOIN s ON s.d = o.d WHERE s.y IS NOT NULL)
+SELECT CAST(COUNT(*) AS BIGINT) AS days,
+       CASE WHEN COUNT(*) >= 2 AND MIN(x) < MAX(x) AND MIN(y) < MAX(y) THEN corr(x, y) END AS pearson
+FROM j"""
+
+_PAID_GRAINS = """
+paid_grains AS (
+    SELECT DISTINCT CAST(visit_date AS DATE) AS visit_date, source AS utm_source, medium AS utm_medium,
+           campaign AS utm_campaign
+    FROM sessions WHERE medium IN ('cpc', 'cpm', 'cpa', 'youtube', 'cpp', 'tg', 'social')
+)"""
+
+SPEND_RECONCILIATION_SQL = "WITH" + csql.SPEND_CTE + "," + _PAID_GRAINS + """
+SELECT s.visit_date, CAST(SUM(s.total_cost) AS BIGINT) AS total_spend,
+       CAST(SUM(s.total_cost) FILTER (WHERE g.visit_date IS NOT NULL) AS BIGINT) AS funnel_cost,
+       CAST(COALESCE(SUM(s.total_cost), 0)
+            - COALESCE(SUM(s.total_cost) FILTER (WHERE g.visit_date IS NOT NULL), 0) AS BIGINT) AS unmatched
+FROM spend AS s
+LEFT JOIN paid_grains AS g ON g.visit_date = s.visit_date AND g.utm_source = s.utm_source
+     AND g.utm_medium = s.utm_medium AND g.utm_campaign = s.utm_campaign
+GROUP BY s.visit_date"""
+
+SPEND_WITHOUT_VISITS_SQL = "WITH" + csql.SPEND_CTE + "," + _PAID_GRAINS + """
+SELECT s.* FROM spend AS s
+WHERE NOT EXISTS (SELECT 1 FROM paid_grains AS g WHERE g.visit_date = s.visit_date
+                  AND g.utm_source = s.utm_source AND g.utm_medium = s.utm_medium
+                  AND g.utm_campaign = s.utm_campaign)"""
+
+TOP_ACTIVE_VISITORS_SQL = """
+WITH c AS (
+    SELECT visitor_id, COUNT(*) AS paid_sessions FROM sessions
+    WHERE visitor_id IS NOT NULL AND medium IN ('cpc', 'cpm', 'cpa', 'youtube', 'cpp', 'tg', 'social')
+    GROUP BY 1
+)
+SELECT c.visitor_id, c.paid_sessions,
+       (SELECT COUNT(*) FROM leads AS l WHERE l.visitor_id = c.visitor_id) AS lead_rows
+FROM c ORDER BY c.paid_sessions DESC, c.visitor_id ASC LIMIT 20"""
+
+MEDIUM_VALUE_AUDIT_SQL = """
+SELECT medium, COUNT(*) AS sessions, COUNT(DISTINCT visitor_id) AS visitors,
+       """ + _PAID + """ AS is_paid, """ + _LOOKS_PAID + """ AS looks_paid
+FROM sessions GROUP BY medium"""
+
+LEAD_DUPLICATES_AUDIT_SQL = """
+SELECT lead_id, COUNT(*) AS rows,
+       COUNT(DISTINCT (lead_id, visitor_id, created_at, amount, closing_reason, status_id)) AS distinct_rows,
+       COUNT(DISTINCT (lead_id, visitor_id, created_at, amount, closing_reason, status_id)) > 1 AS conflicting
+FROM leads WHERE lead_id IS NOT NULL GROUP BY lead_id HAVING COUNT(*) >= 2"""
+
+SESSIONS_QUALITY_REPORT_SQL = """
+WITH c AS (
+    SELECT COUNT(*) FILTER (WHERE visitor_id IS NULL) AS null_visitor_id,
+           COUNT(*) FILTER (WHERE visit_date IS NULL) AS null_visit_date,
+           COUNT(*) FILTER (WHERE medium IS NULL OR medium = '') AS null_medium,
+           COUNT(*) FILTER (WHERE NOT """ + _PAID + """ AND """ + _LOOKS_PAID + """) AS unpaid_lookalike,
+           COUNT(*) - (SELECT COUNT(*) FROM (SELECT DISTINCT * FROM sessions)) AS repeated_rows
+    FROM sessions
+)
+SELECT 'null_visitor_id' AS check_name, CAST(null_visitor_id AS BIGINT) AS bad_rows FROM c
+UNION ALL SELECT 'null_visit_date', null_visit_date FROM c
+UNION ALL SELECT 'null_medium', null_medium FROM c
+UNION ALL SELECT 'unpaid_lookalike', unpaid_lookalike FROM c
+UNION ALL SELECT 'repeated_rows', repeated_rows FROM c"""
+
+AD_SPEND_QUALITY_REPORT_SQL = """
+WITH feeds AS (
+    SELECT 'vk_ads' AS feed, * FROM vk_ads UNION ALL SELECT 'ya_ads' AS feed, * FROM ya_ads
+),
+names AS (SELECT UNNEST(['vk_ads', 'ya_ads']) AS feed),
+c AS (
+    SELECT n.feed,
+           COUNT(f.feed) FILTER (WHERE f.daily_spent IS NULL) AS null_spent,
+           COUNT(f.feed) FILTER (WHERE f.daily_spent = 0) AS zero_spent,
+           COUNT(f.feed) FILTER (WHERE f.daily_spent < 0) AS negative_spent,
+           COUNT(f.feed) FILTER (WHERE f.utm_campaign IS NULL) AS null_campaign,
+           COUNT(f.feed) FILTER (WHERE f.campaign_date <> CAST(CAST(f.campaign_date AS DATE) AS TIMESTAMP)) AS not_midnight,
+           COUNT(f.feed) - (SELECT COUNT(*) FROM (SELECT DISTINCT * FROM feeds AS g WHERE g.feed = n.feed)) AS repeated_rows
+    FROM names AS n LEFT JOIN feeds AS f ON f.feed = n.feed
+    GROUP BY n.feed
+)
+UNPIVOT c ON null_spent, zero_spent, negative_spent, null_campaign, not_midnight, repeated_rows
+INTO NAME check_name VALUE bad_rows"""
