@@ -13,9 +13,6 @@ from adcredit.config import DEFAULT_CONFIG, AttributionConfig
 MICROS_PER_DAY = 86_400_000_000.0
 
 
-def _epoch() -> Column:
-    return F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
-
 
 def col(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
@@ -50,12 +47,21 @@ def week_start(ts: str | Column) -> Column:
 
 
 def epoch_micros(ts: str | Column) -> Column:
-    """Microseconds since 1970-01-01 of a timestamp without zone, independent of the session zone."""
-    return F.timestamp_diff("MICROSECOND", _epoch(), col(ts))
+    """Microseconds since 1970-01-01 00:00 of a timestamp without zone.
+
+    Built from the calendar fields, so no session time zone (and no daylight-saving
+    shift) takes part; ``timestamp_diff`` would convert through the session zone.
+    """
+    t = col(ts)
+    return (F.unix_date(t.cast("date")).cast("bigint") * F.lit(86_400_000_000)
+            + F.hour(t).cast("bigint") * F.lit(3_600_000_000)
+            + F.minute(t).cast("bigint") * F.lit(60_000_000)
+            + (F.date_part(F.lit("SECOND"), t) * F.lit(1_000_000)).cast("bigint"))
 
 
 def micros_between(start: str | Column, end: str | Column) -> Column:
-    return F.timestamp_diff("MICROSECOND", col(start), col(end))
+    """Exact microseconds from start to end, both without zone."""
+    return epoch_micros(end) - epoch_micros(start)
 
 
 def days_between(start: str | Column, end: str | Column) -> Column:
@@ -88,7 +94,7 @@ def click_rank(ts: str | Column = "visit_date", source: str | Column = "utm_sour
     if null_time_first:
         fields.append(t.isNotNull().alias("_known"))
     fields += [
-        F.timestamp_diff("MICROSECOND", t, _epoch()).alias("_neg_us"),
+        (-epoch_micros(t)).alias("_neg_us"),
         col(source).isNull().alias("_sn"), col(source).alias("_s"),
         col(medium).isNull().alias("_mn"), col(medium).alias("_m"),
         col(campaign).isNull().alias("_cn"), col(campaign).alias("_c"),

@@ -30,14 +30,16 @@ def lead_rows(t: MarketingTables, cfg: AttributionConfig = DEFAULT_CONFIG) -> Da
     return attr.credited_lead_rows(t.leads, touches.paid_sessions(t.sessions, cfg), cfg)
 
 
-def attribution_detail(t: MarketingTables, cfg: AttributionConfig = DEFAULT_CONFIG) -> DataFrame:
+def attribution_detail(t: MarketingTables, cfg: AttributionConfig = DEFAULT_CONFIG,
+                       rows: DataFrame | None = None) -> DataFrame:
     """Unordered detail: one row per attributed lead and one per paid visitor without one.
 
     A visitor counts as converted when one of the attributed leads (one per lead_id)
-    is theirs.
+    is theirs.  ``rows`` may pass in already computed :func:`lead_rows`.
     """
     paid = touches.paid_sessions(t.sessions, cfg)
-    attributed = attr.attributed_leads(attr.credited_lead_rows(t.leads, paid, cfg))
+    rows = attr.credited_lead_rows(t.leads, paid, cfg) if rows is None else rows
+    attributed = attr.attributed_leads(rows)
     non_conv = attr.non_converter_last_touch(paid, attributed.select("visitor_id"))
     return attr.detail_rows(attributed, non_conv)
 

@@ -27,12 +27,17 @@ PERIOD_END = dt.date(2024, 5, 31)
 
 # ---------------------------------------------------------------- builders
 
-def daily_funnel(t: MarketingTables, cfg: AttributionConfig = DEFAULT_CONFIG) -> DataFrame:
-    """Unordered daily funnel, one row per grain with paid sessions."""
+def daily_funnel(t: MarketingTables, cfg: AttributionConfig = DEFAULT_CONFIG,
+                 rows: DataFrame | None = None) -> DataFrame:
+    """Unordered daily funnel, one row per grain with paid sessions.
+
+    ``rows`` may pass in already computed lead rows with their winning clicks.
+    """
     paid = touches.paid_sessions(t.sessions, cfg)
     visits = metrics.paid_visitors_by_grain(paid)
     spend = metrics.daily_spend_by_grain(t.ads)
-    attributed = attr.attributed_leads(attr.credited_lead_rows(t.leads, paid, cfg))
+    rows = attr.credited_lead_rows(t.leads, paid, cfg) if rows is None else rows
+    attributed = attr.attributed_leads(rows)
     return metrics.stitch_funnel(visits, spend, metrics.lead_totals_by_grain(attributed, cfg))
 
 
