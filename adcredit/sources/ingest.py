@@ -78,3 +78,12 @@ def ingest_ad_spend(spark: SparkSession, folder: str) -> DataFrame:
     """Loads both spend feeds from a data folder into one new spend table; returns the written rows."""
     sources = {name: table_path(folder, name) for name in AD_FEEDS}
     return load_ad_spend(spark, sources, f"{job_folder(spark, 'ingest_ad_spend')}/ad_spend")
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+INGEST_SESSIONS_SQL = "SELECT * FROM sessions"
+
+INGEST_LEADS_SQL = "SELECT * FROM leads"
+
+INGEST_AD_SPEND_SQL = "SELECT 'vk_ads' AS feed, * FROM vk_ads UNION ALL SELECT 'ya_ads' AS feed, * FROM ya_ads"
