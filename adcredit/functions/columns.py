@@ -1,6 +1,9 @@
 """Column expressions shared by the reports.
 
-All of them are built-in Spark expressions, so they stay inside whole-stage codegen.
+All of them are built-in Spark SQL expressions, so they stay inside whole-stage
+codegen.  They are written as SQL expression text over column names: one parsed
+expression is much cheaper to build from Python than a tree of function calls (each
+call is a round trip to the JVM), and reads the same in a plan.
 """
 
 from __future__ import annotations
@@ -13,99 +16,129 @@ from adcredit.config import DEFAULT_CONFIG, AttributionConfig
 MICROS_PER_DAY = 86_400_000_000.0
 
 
+def q(name: str) -> str:
+    """A column reference for SQL text: dotted paths pass through, plain names are quoted."""
+    if "." in name:
+        return name
+    return "`" + name.replace("`", "``") + "`"
 
-def col(c: str | Column) -> Column:
-    return F.col(c) if isinstance(c, str) else c
 
+def sql_str(value: str) -> str:
+    """A SQL string literal."""
+    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
-def is_paid(medium: str | Column = "medium", cfg: AttributionConfig = DEFAULT_CONFIG) -> Column:
+
+def _in_list(values) -> str:
+    return ", ".join(sql_str(v) for v in values)
+
+
+def is_paid_sql(medium: str = "medium", cfg: AttributionConfig = DEFAULT_CONFIG) -> str:
+    return f"coalesce({q(medium)} IN ({_in_list(cfg.paid_mediums)}), false)"
+
+
+def is_paid(medium: str = "medium", cfg: AttributionConfig = DEFAULT_CONFIG) -> Column:
     """True for an exact paid medium; NULL, '' and look-alikes such as 'CPC' are unpaid."""
-    return F.coalesce(col(medium).isin(list(cfg.paid_mediums)), F.lit(False))
+    return F.expr(is_paid_sql(medium, cfg))
+
+
+def looks_paid_sql(medium: str = "medium", cfg: AttributionConfig = DEFAULT_CONFIG) -> str:
+    return f"coalesce(lower(trim({q(medium)})) IN ({_in_list(cfg.paid_mediums)}), false)"
 
 
-def looks_paid(medium: str | Column = "medium", cfg: AttributionConfig = DEFAULT_CONFIG) -> Column:
+def looks_paid(medium: str = "medium", cfg: AttributionConfig = DEFAULT_CONFIG) -> Column:
     """True when the medium is paid after trimming spaces and lower-casing."""
-    return F.coalesce(F.lower(F.trim(col(medium))).isin(list(cfg.paid_mediums)), F.lit(False))
+    return F.expr(looks_paid_sql(medium, cfg))
 
 
-def is_purchase(reason: str | Column = "closing_reason", status: str | Column = "status_id",
+def is_purchase_sql(reason: str = "closing_reason", status: str = "status_id",
+                    cfg: AttributionConfig = DEFAULT_CONFIG) -> str:
+    return (f"(coalesce({q(reason)} = {sql_str(cfg.sale_reason)}, false)"
+            f" OR coalesce({q(status)} = {int(cfg.sale_status)}, false))")
+
+
+def is_purchase(reason: str = "closing_reason", status: str = "status_id",
                 cfg: AttributionConfig = DEFAULT_CONFIG) -> Column:
     """A sale by reason text or by status code; an unknown outcome is not a sale."""
-    return (F.coalesce(col(reason) == F.lit(cfg.sale_reason), F.lit(False))
-            | F.coalesce(col(status) == F.lit(cfg.sale_status), F.lit(False)))
+    return F.expr(is_purchase_sql(reason, status, cfg))
 
 
-def day(ts: str | Column) -> Column:
+def day(ts: str) -> Column:
     """Calendar day of a timestamp without zone."""
-    return col(ts).cast("date")
+    return F.expr(f"CAST({q(ts)} AS DATE)")
 
 
-def week_start(ts: str | Column) -> Column:
+def week_start(ts: str) -> Column:
     """Monday of the calendar week holding a timestamp."""
-    d = col(ts).cast("date")
-    return F.date_sub(d, (F.dayofweek(d) + 5) % 7)
+    d = f"CAST({q(ts)} AS DATE)"
+    return F.expr(f"date_sub({d}, (dayofweek({d}) + 5) % 7)")
 
 
-def epoch_micros(ts: str | Column) -> Column:
+def epoch_micros_sql(ts: str) -> str:
     """Microseconds since 1970-01-01 00:00 of a timestamp without zone.
 
-    Built from the calendar fields, so no session time zone (and no daylight-saving
-    shift) takes part; ``timestamp_diff`` would convert through the session zone.
+    The difference of two ``timestamp_ntz`` values is a day-time interval that
+    involves no time zone; ``timestamp_diff`` or a cast to ``timestamp`` would go
+    through the session zone and shift at daylight-saving changes.
     """
-    t = col(ts)
-    return (F.unix_date(t.cast("date")).cast("bigint") * F.lit(86_400_000_000)
-            + F.hour(t).cast("bigint") * F.lit(3_600_000_000)
-            + F.minute(t).cast("bigint") * F.lit(60_000_000)
-            + (F.date_part(F.lit("SECOND"), t) * F.lit(1_000_000)).cast("bigint"))
+    return (f"CAST(CAST(CAST({q(ts)} - TIMESTAMP_NTZ'1970-01-01 00:00:00' AS INTERVAL SECOND)"
+            f" AS DECIMAL(20, 6)) * 1000000 AS BIGINT)")
+
 
+def epoch_micros(ts: str) -> Column:
+    return F.expr(epoch_micros_sql(ts))
 
-def micros_between(start: str | Column, end: str | Column) -> Column:
+
+def micros_between(start: str, end: str) -> Column:
     """Exact microseconds from start to end, both without zone."""
-    return epoch_micros(end) - epoch_micros(start)
+    return F.expr(f"({epoch_micros_sql(end)} - {epoch_micros_sql(start)})")
+
+
+def days_between_sql(start: str, end: str) -> str:
+    return f"CAST({epoch_micros_sql(end)} - {epoch_micros_sql(start)} AS DOUBLE) / {MICROS_PER_DAY!r}"
 
 
-def days_between(start: str | Column, end: str | Column) -> Column:
+def days_between(start: str, end: str) -> Column:
     """Fractional days from start to end, from the exact microsecond difference."""
-    return micros_between(start, end).cast("double") / F.lit(MICROS_PER_DAY)
+    return F.expr(days_between_sql(start, end))
 
 
-def nulls_last(*cols: str | Column) -> list[Column]:
-    """Struct fields that sort the given columns ascending with NULLs last."""
-    out: list[Column] = []
-    for i, c in enumerate(cols):
-        out.append(col(c).isNull().alias(f"_n{i}"))
-        out.append(col(c).alias(f"_v{i}"))
-    return out
+def click_rank_sql(ts: str = "visit_date", source: str = "utm_source", medium: str = "utm_medium",
+                   campaign: str = "utm_campaign", null_time_first: bool = False) -> str:
+    fields = []
+    if null_time_first:
+        fields.append(f"'_known', {q(ts)} IS NOT NULL")
+    fields += [
+        f"'_neg_us', -{epoch_micros_sql(ts)}",
+        f"'_sn', {q(source)} IS NULL", f"'_s', {q(source)}",
+        f"'_mn', {q(medium)} IS NULL", f"'_m', {q(medium)}",
+        f"'_cn', {q(campaign)} IS NULL", f"'_c', {q(campaign)}",
+        f"'visit_date', {q(ts)}",
+        f"'utm_source', {q(source)}", f"'utm_medium', {q(medium)}", f"'utm_campaign', {q(campaign)}",
+    ]
+    return "named_struct(" + ", ".join(fields) + ")"
 
 
-def click_rank(ts: str | Column = "visit_date", source: str | Column = "utm_source",
-               medium: str | Column = "utm_medium", campaign: str | Column = "utm_campaign",
-               null_time_first: bool = False) -> Column:
+def click_rank(ts: str = "visit_date", source: str = "utm_source", medium: str = "utm_medium",
+               campaign: str = "utm_campaign", null_time_first: bool = False) -> Column:
     """A struct whose ascending order is the preference order of clicks.
 
     The latest click comes first; clicks at the same instant go to the smallest
-    (source, medium, campaign), NULLs last.  The smallest struct (``F.min`` or
-    ``F.least``) is therefore the winning click.  With ``null_time_first`` a click
+    (source, medium, campaign), NULLs last.  The smallest struct (``min`` or
+    ``least``) is therefore the winning click.  With ``null_time_first`` a click
     with an unknown time counts as the latest of all.  The struct ends with the
     click's own values, read back as ``.visit_date`` and ``.utm_*``.
     """
-    t = col(ts)
-    fields = []
-    if null_time_first:
-        fields.append(t.isNotNull().alias("_known"))
-    fields += [
-        (-epoch_micros(t)).alias("_neg_us"),
-        col(source).isNull().alias("_sn"), col(source).alias("_s"),
-        col(medium).isNull().alias("_mn"), col(medium).alias("_m"),
-        col(campaign).isNull().alias("_cn"), col(campaign).alias("_c"),
-        t.alias("visit_date"),
-        col(source).alias("utm_source"),
-        col(medium).alias("utm_medium"),
-        col(campaign).alias("utm_campaign"),
-    ]
-    return F.struct(*fields)
+    return F.expr(click_rank_sql(ts, source, medium, campaign, null_time_first))
+
+
+def ascending_nulls_last_sql(names: list[str]) -> list[str]:
+    """``named_struct`` fields that order the named columns ascending with NULLs last."""
+    out = []
+    for i, n in enumerate(names):
+        out += [f"'_n{i}', {q(n)} IS NULL", f"'_v{i}', {q(n)}"]
+    return out
 
 
-def order_nulls_last(specs: list[tuple[str, bool]]) -> list[Column]:
-    """Sort keys: (column, descending) pairs, NULLs last in both directions."""
-    return [F.col(c).desc_nulls_last() if desc else F.col(c).asc_nulls_last() for c, desc in specs]
+def sort_keys(specs: list[tuple[str, bool]]) -> list[Column]:
+    """Sort keys from (column, descending) pairs, NULLs last in both directions."""
+    return [F.desc_nulls_last(c) if desc else F.asc_nulls_last(c) for c, desc in specs]

@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from adcredit.config import DEFAULT_CONFIG, AttributionConfig
-from adcredit.functions.columns import click_rank, epoch_micros
+from adcredit.functions.columns import click_rank_sql, epoch_micros_sql, q
 
 # Rows that can never match (NULL visitor or time) are spread over this many
 # synthetic slices so they do not pile up in one window partition.
@@ -44,45 +44,47 @@ def attach_last_click(left: DataFrame, clicks: DataFrame, *, time_col: str = "cr
     """
     slice_us = int(cfg.bucket_seconds) * 1_000_000
     left_cols = left.columns
+    k, t = q(key), q(time_col)
 
-    c = clicks.where(F.col(key).isNotNull() & F.col("visit_date").isNotNull()).select(
-        F.col(key),
-        F.floor(epoch_micros("visit_date") / F.lit(slice_us)).alias("_b"),
-        F.col("visit_date").alias("_t"),
-        F.lit(0).alias("_kind"),
-        click_rank().alias("_k"),
+    c = clicks.where(f"{k} IS NOT NULL AND visit_date IS NOT NULL").selectExpr(
+        k,
+        f"CAST(floor({epoch_micros_sql('visit_date')} / {slice_us}) AS BIGINT) AS _b",
+        "visit_date AS _t",
+        "0 AS _kind",
+        f"{click_rank_sql()} AS _k",
     )
 
-    ok = F.col(key).isNotNull() & F.col(time_col).isNotNull()
-    spread = -1 - F.pmod(F.xxhash64(*[F.col(x) for x in left_cols]), F.lit(_UNMATCHABLE_SPREAD))
-    lrows = left.select(
-        *[F.col(x) for x in left_cols],
-        F.when(ok, F.floor(epoch_micros(time_col) / F.lit(slice_us))).otherwise(spread).alias("_b"),
-        F.col(time_col).alias("_t"),
-        F.lit(1).alias("_kind"),
-        ok.alias("_ok"),
+    ok = f"({k} IS NOT NULL AND {t} IS NOT NULL)"
+    spread = f"-1 - pmod(xxhash64({', '.join(q(x) for x in left_cols)}), {_UNMATCHABLE_SPREAD})"
+    lrows = left.selectExpr(
+        *[q(x) for x in left_cols],
+        f"CASE WHEN {ok} THEN CAST(floor({epoch_micros_sql(time_col)} / {slice_us}) AS BIGINT)"
+        f" ELSE {spread} END AS _b",
+        f"{t} AS _t",
+        "1 AS _kind",
+        f"{ok} AS _ok",
     )
 
     # Part 1: best click inside the lead's own slice, clicks ordered before leads at equal times.
     in_slice = Window.partitionBy(key, "_b").orderBy("_t", "_kind").rowsBetween(
         Window.unboundedPreceding, Window.currentRow)
-    merged = c.unionByName(lrows, allowMissingColumns=True)
-    with_in = (merged.withColumn("_in", F.min("_k").over(in_slice))
-               .where(F.col("_kind") == 1)
-               .drop("_k"))
+    with_in = (c.unionByName(lrows, allowMissingColumns=True)
+               .withColumn("_in", F.min("_k").over(in_slice))
+               .where("_kind = 1"))
 
-    # Part 2: best click of all earlier slices, from per-slice pre-aggregates.
-    slice_best = c.groupBy(key, "_b").agg(F.min("_k").alias("_k")).withColumn("_kind", F.lit(1))
-    lead_slices = lrows.where("_ok").select(key, "_b").distinct().withColumn("_kind", F.lit(0))
+    # Part 2: best click of all earlier slices.  Per-slice best clicks (kind 1) and
+    # the slices holding leads (kind 0) are reduced by one partial aggregate, then a
+    # running min per visitor in slice order carries earlier slices forward; lead
+    # slices sort before click slices of the same number, so they see only earlier ones.
+    slices = c.selectExpr(k, "_b", "1 AS _kind", "_k").unionByName(
+        lrows.where("_ok").selectExpr(k, "_b", "0 AS _kind", "CAST(NULL AS " + c.schema["_k"].dataType.simpleString()
+                                      + ") AS _k"))
     earlier = Window.partitionBy(key).orderBy("_b", "_kind").rowsBetween(
         Window.unboundedPreceding, Window.currentRow)
-    prev = (slice_best.unionByName(lead_slices, allowMissingColumns=True)
+    prev = (slices.groupBy(key, "_b", "_kind").agg(F.min("_k").alias("_k"))
             .withColumn("_prev", F.min("_k").over(earlier))
-            .where(F.col("_kind") == 0)
-            .select(key, "_b", "_prev"))
+            .where("_kind = 0")
+            .selectExpr(k, "_b", "_prev"))
 
-    joined = with_in.join(prev, on=[key, "_b"], how="left")
-    return joined.select(
-        *[F.col(x) for x in left_cols],
-        F.when(F.col("_ok"), F.least("_in", "_prev")).alias("_click"),
-    )
+    return with_in.join(prev, on=[key, "_b"], how="left").selectExpr(
+        *[q(x) for x in left_cols], "CASE WHEN _ok THEN least(_in, _prev) END AS _click")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from adcredit import schemas
 from adcredit.config import DEFAULT_CONFIG, AttributionConfig
-from adcredit.functions.columns import days_between
+from adcredit.functions.columns import days_between_sql, sort_keys
 from adcredit.operators.asof import attach_last_click
 from adcredit.operators.touches import visitor_last_paid_touch
 
@@ -32,24 +32,15 @@ def attributed_leads(rows: DataFrame) -> DataFrame:
     over an ordering struct keeps this a partial aggregate, so repeated IDs are
     combined before the shuffle.
     """
-    pick = F.struct(
-        F.col("_click._neg_us").alias("a"),
-        F.col("created_at").isNull().alias("b0"), F.col("created_at").alias("b"),
-        F.col("amount").isNull().alias("c0"), F.col("amount").alias("c"),
-        F.col("closing_reason").isNull().alias("d0"), F.col("closing_reason").alias("d"),
-        F.col("status_id").isNull().alias("e0"), F.col("status_id").alias("e"),
-        F.col("_click").alias("k"),
-        F.col("visitor_id").isNull().alias("f0"), F.col("visitor_id").alias("f"),
-    )
-    best = rows.where(F.col("_click").isNotNull()).groupBy("lead_id").agg(F.min(pick).alias("p"))
-    return best.select(
-        "lead_id",
-        F.col("p.f").alias("visitor_id"),
-        F.col("p.b").alias("created_at"),
-        F.col("p.c").alias("amount"),
-        F.col("p.d").alias("closing_reason"),
-        F.col("p.e").alias("status_id"),
-        *[F.col(f"p.k.{c}").alias(c) for c in WINNER_COLUMNS],
+    pick = ("min(named_struct('a', _click._neg_us, "
+            "'b0', created_at IS NULL, 'b', created_at, 'c0', amount IS NULL, 'c', amount, "
+            "'d0', closing_reason IS NULL, 'd', closing_reason, 'e0', status_id IS NULL, 'e', status_id, "
+            "'k', _click, 'f0', visitor_id IS NULL, 'f', visitor_id))")
+    best = rows.where("_click IS NOT NULL").groupBy("lead_id").agg(F.expr(pick).alias("p"))
+    return best.selectExpr(
+        "lead_id", "p.f AS visitor_id", "p.b AS created_at", "p.c AS amount",
+        "p.d AS closing_reason", "p.e AS status_id",
+        *[f"p.k.{c} AS {c}" for c in WINNER_COLUMNS],
     )
 
 
@@ -59,13 +50,12 @@ def lead_groups(rows: DataFrame) -> DataFrame:
     ``_click`` is the best click over the group's rows; ``days_to_lead`` is the
     fractional day count from that click to ``created_at``.
     """
-    g = (rows.where(F.col("_click").isNotNull())
+    g = (rows.where("_click IS NOT NULL")
          .groupBy("lead_id", "created_at")
          .agg(F.min("_click").alias("_click")))
-    return g.select(
-        "lead_id", "created_at", "_click",
-        F.col("_click.visit_date").alias("last_click"),
-        days_between(F.col("_click.visit_date"), F.col("created_at")).alias("days_to_lead"),
+    return g.selectExpr(
+        "lead_id", "created_at", "_click", "_click.visit_date AS last_click",
+        f"{days_between_sql('_click.visit_date', 'created_at')} AS days_to_lead",
     )
 
 
@@ -77,35 +67,26 @@ def non_converter_last_touch(paid: DataFrame, converters: DataFrame) -> DataFram
     all (the SQL ``NOT IN`` rule); that check is a join on a one-row flag.
     """
     touch = visitor_last_paid_touch(paid)
-    kept = touch.join(converters.select("visitor_id").where(F.col("visitor_id").isNotNull()),
+    kept = touch.join(converters.select("visitor_id").where("visitor_id IS NOT NULL"),
                       on="visitor_id", how="left_anti")
-    any_converter = converters.select(F.lit(1).alias("_any")).limit(1)
-    flagged = kept.withColumn("_any", F.when(F.col("visitor_id").isNull(), F.lit(1)))
+    any_converter = converters.selectExpr("1 AS _any").limit(1)
+    flagged = kept.selectExpr("*", "CASE WHEN visitor_id IS NULL THEN 1 END AS _any")
     return (flagged.join(F.broadcast(any_converter), on="_any", how="left_anti")
             .drop("_any"))
 
 
 def detail_rows(attributed: DataFrame, non_converters: DataFrame) -> DataFrame:
     """Attribution detail: attributed leads plus non-converters padded with typed NULLs."""
-    pad = non_converters.select(
+    pad = non_converters.selectExpr(
         "visitor_id", "visit_date", "utm_source", "utm_medium", "utm_campaign",
-        F.lit(None).cast("string").alias("lead_id"),
-        F.lit(None).cast("timestamp_ntz").alias("created_at"),
-        F.lit(None).cast("int").alias("amount"),
-        F.lit(None).cast("string").alias("closing_reason"),
-        F.lit(None).cast("bigint").alias("status_id"),
+        "CAST(NULL AS STRING) AS lead_id", "CAST(NULL AS TIMESTAMP_NTZ) AS created_at",
+        "CAST(NULL AS INT) AS amount", "CAST(NULL AS STRING) AS closing_reason",
+        "CAST(NULL AS BIGINT) AS status_id",
     )
     return attributed.select(*schemas.DETAIL_COLUMNS).unionByName(pad)
 
 
 def detail_order() -> list:
     """Detail sort: amount descending, then click time, channel and IDs, NULLs last."""
-    return [
-        F.col("amount").desc_nulls_last(),
-        F.col("visit_date").asc_nulls_last(),
-        F.col("utm_source").asc_nulls_last(),
-        F.col("utm_medium").asc_nulls_last(),
-        F.col("utm_campaign").asc_nulls_last(),
-        F.col("visitor_id").asc_nulls_last(),
-        F.col("lead_id").asc_nulls_last(),
-    ]
+    return sort_keys([("amount", True), ("visit_date", False), ("utm_source", False), ("utm_medium", False),
+                      ("utm_campaign", False), ("visitor_id", False), ("lead_id", False)])

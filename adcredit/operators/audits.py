@@ -27,7 +27,7 @@ def sessions_quality_report(sessions: DataFrame, cfg: AttributionConfig = DEFAUL
         F.sum(F.when(F.col("visitor_id").isNull(), F.col("_c")).otherwise(0)).alias("null_visitor_id"),
         F.sum(F.when(F.col("visit_date").isNull(), F.col("_c")).otherwise(0)).alias("null_visit_date"),
         F.sum(F.when(m.isNull() | (m == ""), F.col("_c")).otherwise(0)).alias("null_medium"),
-        F.sum(F.when(~is_paid(m, cfg) & looks_paid(m, cfg), F.col("_c")).otherwise(0)).alias("unpaid_lookalike"),
+        F.sum(F.when(~is_paid("medium", cfg) & looks_paid("medium", cfg), F.col("_c")).otherwise(0)).alias("unpaid_lookalike"),
         F.sum(F.col("_c") - 1).alias("repeated_rows"),
     ).select(*[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c) for c in
                ["null_visitor_id", "null_visit_date", "null_medium", "unpaid_lookalike", "repeated_rows"]])

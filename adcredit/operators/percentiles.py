@@ -3,41 +3,53 @@
 ``percentile_cont`` at q sorts the n values and interpolates linearly between the
 values at zero-based positions floor(r) and ceil(r), r = q * (n - 1).  Spark's
 ``percentile`` aggregate is exact but keeps every distinct value of a group in one
-buffer, finished by one task.  Here values are first counted per coarse value
-bucket (a partial aggregate), cumulative counts over the small bucket table locate
-the buckets holding the two needed positions, and only the values of those buckets
-are counted per distinct value and scanned in order.  Every step works on tables
-bounded by the number of buckets or by the values of a few buckets.
+buffer, merged by one task, so it does not survive a large input.  Here:
+
+1. values are counted per value bucket with a partial aggregate.  Buckets are
+   log-spaced (about 0.3% of the value wide), so a group has at most a few
+   thousand buckets whatever the number of rows;
+2. one window pass over the bucket table gives each bucket its rank range
+   [start, end) and the group size n, and each bucket emits the target ranks that
+   fall inside it;
+3. only the values of those buckets are counted per distinct value, and one window
+   pass in value order finds the value at each target rank;
+4. the two values around each rank are interpolated.
+
+Every exchange after the first scan carries tables bounded by the bucket count or
+by the distinct values of a few buckets.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+# Buckets per doubling of (1 + |value|).
+_BUCKETS_PER_OCTAVE = 256
 
-def _window(by: Sequence[str]) -> Window:
-    return Window.partitionBy(*by) if by else Window.partitionBy()
 
+def value_bucket(v: Column) -> Column:
+    """Order-preserving log-spaced bucket of a double."""
+    mag = F.floor(F.log2(F.abs(v) + F.lit(1.0)) * F.lit(_BUCKETS_PER_OCTAVE))
+    return F.when(v < 0, -mag - 1).otherwise(mag).cast("bigint")
 
-def _locate(points: DataFrame, marks: DataFrame, keys: list[str], pos: str, carry: list[str]) -> DataFrame:
-    """For each row of ``marks``, the ``carry`` columns of the last ``points`` row at or before ``pos``.
 
-    A backward as-of lookup by union and running ``last``; both inputs are small.
-    """
-    u = (points.select(*keys, F.col(pos).alias("_pos"), F.lit(0).alias("_kind"), *carry)
-         .unionByName(marks.withColumn("_pos", F.col(pos)).withColumn("_kind", F.lit(1)),
-                      allowMissingColumns=True))
-    w = _window(keys).orderBy("_pos", "_kind").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    for c in carry:
-        u = u.withColumn(c, F.last(F.col(c), ignorenulls=True).over(w))
-    return u.where(F.col("_kind") == 1).drop("_pos", "_kind")
+def _targets(quantiles: Sequence[float]) -> Column:
+    """Array of (quantile, side, rank, frac) for a group of ``_n`` values."""
+    items = []
+    for q in quantiles:
+        r = F.lit(float(q)) * (F.col("_n") - 1).cast("double")
+        frac = r - F.floor(r)
+        for side, rank in ((0, F.floor(r)), (1, F.ceil(r))):
+            items.append(F.struct(F.lit(float(q)).alias("quantile"), F.lit(side).alias("side"),
+                                  rank.cast("bigint").alias("rank"), frac.alias("frac")))
+    return F.array(*items)
 
 
 def exact_percentiles(values: DataFrame, value: str, quantiles: Sequence[float],
-                      by: Sequence[str] = (), bucket_width: float = 1.0 / 24.0) -> DataFrame:
+                      by: Sequence[str] = ()) -> DataFrame:
     """Continuous percentiles of ``value`` per group ``by``: columns ``*by, quantile, value``.
 
     NULL values are skipped and NULL group keys form groups of their own.  Groups
@@ -46,55 +58,47 @@ def exact_percentiles(values: DataFrame, value: str, quantiles: Sequence[float],
     """
     group_cols = list(by)
     # One struct key: struct equality treats NULL fields as equal, so NULL groups join.
-    by = ["_g"] if group_cols else []
-    key = [F.struct(*group_cols).alias("_g")] if group_cols else []
-    v = values.where(F.col(value).isNotNull()).select(*key, F.col(value).cast("double").alias("_v"))
-    v = v.withColumn("_bk", F.floor(F.col("_v") / F.lit(bucket_width)))
-
-    hist = v.groupBy(*by, "_bk").agg(F.count(F.lit(1)).alias("_cnt"))
-    run = _window(by).orderBy("_bk").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    hist = hist.withColumn("_end", F.sum("_cnt").over(run)).withColumn("_start", F.col("_end") - F.col("_cnt"))
-
-    sizes = hist.groupBy(*by).agg(F.sum("_cnt").alias("_n"))
-    qs = F.array(*[F.lit(float(q)) for q in quantiles])
-    targets = (sizes.select(*by, "_n", F.explode(qs).alias("quantile"))
-               .withColumn("_r", F.col("quantile") * (F.col("_n") - 1))
-               .select(*by, "quantile", (F.col("_r") - F.floor("_r")).alias("_frac"),
-                       F.explode(F.array(
-                           F.struct(F.lit(0).alias("side"), F.floor("_r").cast("bigint").alias("rank")),
-                           F.struct(F.lit(1).alias("side"), F.ceil("_r").cast("bigint").alias("rank")),
-                       )).alias("_t"))
-               .select(*by, "quantile", "_frac", F.col("_t.side").alias("_side"), F.col("_t.rank").alias("_rank")))
-
-    # Bucket holding each needed rank: the last bucket starting at or before it.
-    located = _locate(hist.select(*by, "_start", "_bk"), targets.withColumn("_start", F.col("_rank")),
-                      by, "_start", ["_bk"])
-    located = located.join(hist.select(*by, "_bk", F.col("_start").alias("_bstart")), on=[*by, "_bk"])
-    located = located.withColumn("_offset", F.col("_rank") - F.col("_bstart"))
-
-    # Values of the needed buckets only, counted per distinct value and scanned in order.
-    needed = located.select(*by, "_bk").distinct()
-    vals = (v.join(needed, on=[*by, "_bk"], how="left_semi")
-            .groupBy(*by, "_bk", "_v").agg(F.count(F.lit(1)).alias("_vc")))
-    in_bucket = _window([*by, "_bk"]).orderBy("_v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    vals = vals.withColumn("_vend", F.sum("_vc").over(in_bucket)).withColumn("_vstart", F.col("_vend") - F.col("_vc"))
-    picked = _locate(vals.select(*by, "_bk", "_vstart", "_v"),
-                     located.withColumn("_vstart", F.col("_offset")),
-                     [*by, "_bk"], "_vstart", ["_v"])
-
-    ends = picked.groupBy(*by, "quantile").agg(
-        F.max(F.when(F.col("_side") == 0, F.col("_v"))).alias("_lo"),
-        F.max(F.when(F.col("_side") == 1, F.col("_v"))).alias("_hi"),
-        F.max("_frac").alias("_frac"),
+    g = [F.struct(*group_cols).alias("_g")] if group_cols else [F.lit(0).alias("_g")]
+    v = (values.where(F.col(value).isNotNull())
+         .select(*g, F.col(value).cast("double").alias("_v"))
+         .withColumn("_bk", value_bucket(F.col("_v"))))
+
+    hist = v.groupBy("_g", "_bk").agg(F.count(F.lit(1)).alias("_cnt"))
+    upto = Window.partitionBy("_g").orderBy("_bk").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    whole = Window.partitionBy("_g")
+    hist = hist.select("_g", "_bk", "_cnt", F.sum("_cnt").over(upto).alias("_end"),
+                       F.sum("_cnt").over(whole).alias("_n"))
+    hist = hist.withColumn("_start", F.col("_end") - F.col("_cnt"))
+    inside = F.filter(_targets(quantiles), lambda t: (t["rank"] >= F.col("_start")) & (t["rank"] < F.col("_end")))
+    wanted = (hist.select("_g", "_bk", "_start", F.explode(inside).alias("_t"))
+              .groupBy("_g", "_bk")
+              .agg(F.collect_list(F.struct(
+                  F.col("_t.quantile").alias("quantile"), F.col("_t.side").alias("side"),
+                  (F.col("_t.rank") - F.col("_start")).alias("offset"),
+                  F.col("_t.frac").alias("frac"))).alias("_want")))
+
+    counted = (v.join(wanted.select("_g", "_bk"), on=["_g", "_bk"], how="left_semi")
+               .groupBy("_g", "_bk", "_v").agg(F.count(F.lit(1)).alias("_vc"))
+               .join(wanted, on=["_g", "_bk"]))
+    in_bucket = Window.partitionBy("_g", "_bk").orderBy("_v").rowsBetween(Window.unboundedPreceding,
+                                                                           Window.currentRow)
+    counted = counted.withColumn("_vend", F.sum("_vc").over(in_bucket)).withColumn(
+        "_vstart", F.col("_vend") - F.col("_vc"))
+    hit = F.filter("_want", lambda t: (t["offset"] >= F.col("_vstart")) & (t["offset"] < F.col("_vend")))
+    picked = counted.select("_g", "_v", F.explode(hit).alias("_t"))
+
+    ends = picked.groupBy("_g", F.col("_t.quantile").alias("quantile")).agg(
+        F.max(F.when(F.col("_t.side") == 0, F.col("_v"))).alias("_lo"),
+        F.max(F.when(F.col("_t.side") == 1, F.col("_v"))).alias("_hi"),
+        F.max("_t.frac").alias("_frac"),
     )
     return ends.select(*[F.col(f"_g.{c}").alias(c) for c in group_cols], "quantile",
                        (F.col("_lo") + F.col("_frac") * (F.col("_hi") - F.col("_lo"))).alias("value"))
 
 
-def percentiles_or_null(values: DataFrame, value: str, quantiles: Sequence[float],
-                        bucket_width: float = 1.0 / 24.0) -> DataFrame:
+def percentiles_or_null(values: DataFrame, value: str, quantiles: Sequence[float]) -> DataFrame:
     """Global percentiles, one row per quantile; ``value`` is NULL when there are no values."""
     qs = F.array(*[F.lit(float(q)) for q in quantiles])
     base = values.agg(F.count(F.lit(1)).alias("_rows")).select(F.explode(qs).alias("quantile"))
-    found = exact_percentiles(values, value, quantiles, (), bucket_width)
+    found = exact_percentiles(values, value, quantiles, ())
     return base.join(found, on="quantile", how="left")

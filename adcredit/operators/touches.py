@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from adcredit.config import DEFAULT_CONFIG, AttributionConfig
-from adcredit.functions.columns import click_rank, is_paid
+from adcredit.functions.columns import click_rank_sql, is_paid_sql
 
 
 def paid_sessions(sessions: DataFrame, cfg: AttributionConfig = DEFAULT_CONFIG) -> DataFrame:
@@ -14,18 +14,13 @@ def paid_sessions(sessions: DataFrame, cfg: AttributionConfig = DEFAULT_CONFIG)
 
     The IN-list filter is pushed into the Parquet scan.
     """
-    return sessions.where(F.col("medium").isin(list(cfg.paid_mediums))).select(
-        "visitor_id",
-        "visit_date",
-        F.col("source").alias("utm_source"),
-        F.col("medium").alias("utm_medium"),
-        F.col("campaign").alias("utm_campaign"),
-    )
+    return sessions.where(is_paid_sql("medium", cfg)).selectExpr(
+        "visitor_id", "visit_date", "source AS utm_source", "medium AS utm_medium", "campaign AS utm_campaign")
 
 
 def organic_sessions(sessions: DataFrame, cfg: AttributionConfig = DEFAULT_CONFIG) -> DataFrame:
     """Exact complement of :func:`paid_sessions`: unpaid, unknown or NULL medium."""
-    return sessions.where(~is_paid("medium", cfg)).select(
+    return sessions.where(f"NOT {is_paid_sql('medium', cfg)}").select(
         "visitor_id", "visit_date", "source", "medium", "campaign")
 
 
@@ -37,5 +32,5 @@ def visitor_last_paid_touch(paid: DataFrame) -> DataFrame:
     than a window, so the partial aggregate collapses a very active visitor on the
     map side before the shuffle.
     """
-    best = paid.groupBy("visitor_id").agg(F.min(click_rank(null_time_first=True)).alias("_t"))
-    return best.select("visitor_id", "_t.visit_date", "_t.utm_source", "_t.utm_medium", "_t.utm_campaign")
+    best = paid.groupBy("visitor_id").agg(F.expr(f"min({click_rank_sql(null_time_first=True)})").alias("_t"))
+    return best.selectExpr("visitor_id", "_t.visit_date", "_t.utm_source", "_t.utm_medium", "_t.utm_campaign")
