@@ -16,7 +16,9 @@ buffer, merged by one task, so it does not survive a large input.  Here:
 4. the two values around each rank are interpolated.
 
 Every exchange after the first scan carries tables bounded by the bucket count or
-by the distinct values of a few buckets.
+by the distinct values of a few buckets.  The narrow (group, value, bucket) table
+is read by steps 1 and 3, so it is stored once in the shared checkpoint folder
+rather than computed twice from the input's plan.
 """
 
 from __future__ import annotations
@@ -26,6 +28,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from adcredit.sources.storage import materialize
+
 # Buckets per doubling of (1 + |value|).
 _BUCKETS_PER_OCTAVE = 256
 
@@ -49,12 +53,13 @@ def _targets(quantiles: Sequence[float]) -> Column:
 
 
 def exact_percentiles(values: DataFrame, value: str, quantiles: Sequence[float],
-                      by: Sequence[str] = ()) -> DataFrame:
+                      by: Sequence[str] = (), *, stored: bool = False) -> DataFrame:
     """Continuous percentiles of ``value`` per group ``by``: columns ``*by, quantile, value``.
 
     NULL values are skipped and NULL group keys form groups of their own.  Groups
     without values produce no rows; use :func:`percentiles_or_null` for a
-    one-row-per-quantile global result.
+    one-row-per-quantile global result.  ``stored`` says that ``values`` is already
+    stored (checkpointed or a table), so it is read twice instead of stored again.
     """
     group_cols = list(by)
     # One struct key: struct equality treats NULL fields as equal, so NULL groups join.
@@ -62,6 +67,8 @@ def exact_percentiles(values: DataFrame, value: str, quantiles: Sequence[float],
     v = (values.where(F.col(value).isNotNull())
          .select(*g, F.col(value).cast("double").alias("_v"))
          .withColumn("_bk", value_bucket(F.col("_v"))))
+    if not stored:
+        v = materialize(v)
 
     hist = v.groupBy("_g", "_bk").agg(F.count(F.lit(1)).alias("_cnt"))
     upto = Window.partitionBy("_g").orderBy("_bk").rowsBetween(Window.unboundedPreceding, Window.currentRow)
@@ -96,9 +103,9 @@ def exact_percentiles(values: DataFrame, value: str, quantiles: Sequence[float],
                        (F.col("_lo") + F.col("_frac") * (F.col("_hi") - F.col("_lo"))).alias("value"))
 
 
-def percentiles_or_null(values: DataFrame, value: str, quantiles: Sequence[float]) -> DataFrame:
+def percentiles_or_null(values: DataFrame, value: str, quantiles: Sequence[float], *,
+                        stored: bool = False) -> DataFrame:
     """Global percentiles, one row per quantile; ``value`` is NULL when there are no values."""
-    qs = F.array(*[F.lit(float(q)) for q in quantiles])
-    base = values.agg(F.count(F.lit(1)).alias("_rows")).select(F.explode(qs).alias("quantile"))
-    found = exact_percentiles(values, value, quantiles, ())
+    base = values.sparkSession.createDataFrame([(float(q),) for q in quantiles], "quantile double")
+    found = exact_percentiles(values, value, quantiles, (), stored=stored)
     return base.join(found, on="quantile", how="left")

@@ -17,6 +17,7 @@ from adcredit.functions.columns import day, is_purchase
 from adcredit.operators import attribution as attr
 from adcredit.operators import touches
 from adcredit.plans import common_sql as csql
+from adcredit.sources.storage import materialize
 from adcredit.sources.tables import MarketingTables
 
 PERIOD_START = dt.date(2024, 5, 1)
@@ -35,11 +36,15 @@ def attribution_detail(t: MarketingTables, cfg: AttributionConfig = DEFAULT_CONF
     """Unordered detail: one row per attributed lead and one per paid visitor without one.
 
     A visitor counts as converted when one of the attributed leads (one per lead_id)
-    is theirs.  ``rows`` may pass in already computed :func:`lead_rows`.
+    is theirs.  ``rows`` may pass in already computed (stored) :func:`lead_rows`.
+    The attributed leads feed both the rows and the non-converter test, so when
+    they are computed here they are stored once rather than attributed twice.
     """
     paid = touches.paid_sessions(t.sessions, cfg)
-    rows = attr.credited_lead_rows(t.leads, paid, cfg) if rows is None else rows
-    attributed = attr.attributed_leads(rows)
+    if rows is None:
+        attributed = materialize(attr.attributed_leads(attr.credited_lead_rows(t.leads, paid, cfg)))
+    else:
+        attributed = attr.attributed_leads(rows)
     non_conv = attr.non_converter_last_touch(paid, attributed.select("visitor_id"))
     return attr.detail_rows(attributed, non_conv)
 
@@ -53,7 +58,7 @@ def attribution_detail_in_period(t: MarketingTables, start: dt.date, end: dt.dat
     window still make their visitor a converter.
     """
     paid = touches.paid_sessions(t.sessions, cfg)
-    attributed = attr.attributed_leads(attr.credited_lead_rows(t.leads, paid, cfg))
+    attributed = materialize(attr.attributed_leads(attr.credited_lead_rows(t.leads, paid, cfg)))
     non_conv = attr.non_converter_last_touch(paid, attributed.select("visitor_id"))
     lo, hi = F.lit(start), F.lit(end)
     return attr.detail_rows(attributed.where(day("created_at").between(lo, hi)),

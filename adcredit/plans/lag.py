@@ -17,6 +17,7 @@ from adcredit.operators.percentiles import exact_percentiles, percentiles_or_nul
 from adcredit.plans import common_sql as csql
 from adcredit.plans.attribution import lead_rows
 from adcredit.schemas import UTM
+from adcredit.sources.storage import materialize
 from adcredit.sources.tables import MarketingTables
 
 LAG_QUANTILES = (0.5, 0.75, 0.9, 0.95, 0.99)
@@ -48,10 +49,10 @@ def conversion_lag_percentiles(spark: SparkSession, folder: str,
 
 def conversion_lag_by_channel(spark: SparkSession, folder: str) -> DataFrame:
     """Median and 90th percentile of the lags per winning channel, with the group count."""
-    lags = lag_groups(MarketingTables.load(spark, folder)).select(
-        *[F.col(f"_click.{c}").alias(c) for c in UTM], "days_to_lead")
+    lags = materialize(lag_groups(MarketingTables.load(spark, folder)).select(
+        *[F.col(f"_click.{c}").alias(c) for c in UTM], "days_to_lead"))
     counts = lags.groupBy(*UTM).agg(F.count(F.lit(1)).alias("leads"))
-    pct = exact_percentiles(lags, "days_to_lead", [0.5, 0.9], by=UTM)
+    pct = exact_percentiles(lags, "days_to_lead", [0.5, 0.9], by=UTM, stored=True)
     wide = pct.groupBy(*UTM).agg(
         F.max(F.when(F.col("quantile") == 0.5, F.col("value"))).alias("p50"),
         F.max(F.when(F.col("quantile") == 0.9, F.col("value"))).alias("p90"))

@@ -37,6 +37,18 @@ def shared_root(spark: SparkSession) -> str:
     return folder
 
 
+def materialize(df: DataFrame) -> DataFrame:
+    """Computes ``df`` once into the shared checkpoint folder and returns it read back.
+
+    For intermediates that one plan would otherwise compute several times (Spark
+    does not share a subplan between branches of a query).  The reliable checkpoint
+    also cuts the lineage, so a lost executor re-reads the stored files instead of
+    re-running the joins behind them.
+    """
+    shared_root(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def job_folder(spark: SparkSession, job: str) -> str:
     """A new, empty folder for one run of a job under the shared root."""
     return f"{shared_root(spark)}/adcredit/{job}/{uuid.uuid4().hex}"
