@@ -109,11 +109,10 @@ def click_rank_sql(ts: str = "visit_date", source: str = "utm_source", medium: s
         fields.append(f"'_known', {q(ts)} IS NOT NULL")
     fields += [
         f"'_neg_us', -{epoch_micros_sql(ts)}",
-        f"'_sn', {q(source)} IS NULL", f"'_s', {q(source)}",
-        f"'_mn', {q(medium)} IS NULL", f"'_m', {q(medium)}",
-        f"'_cn', {q(campaign)} IS NULL", f"'_c', {q(campaign)}",
+        f"'_sn', {q(source)} IS NULL", f"'utm_source', {q(source)}",
+        f"'_mn', {q(medium)} IS NULL", f"'utm_medium', {q(medium)}",
+        f"'_cn', {q(campaign)} IS NULL", f"'utm_campaign', {q(campaign)}",
         f"'visit_date', {q(ts)}",
-        f"'utm_source', {q(source)}", f"'utm_medium', {q(medium)}", f"'utm_campaign', {q(campaign)}",
     ]
     return "named_struct(" + ", ".join(fields) + ")"
 
@@ -125,8 +124,9 @@ def click_rank(ts: str = "visit_date", source: str = "utm_source", medium: str =
     The latest click comes first; clicks at the same instant go to the smallest
     (source, medium, campaign), NULLs last.  The smallest struct (``min`` or
     ``least``) is therefore the winning click.  With ``null_time_first`` a click
-    with an unknown time counts as the latest of all.  The struct ends with the
-    click's own values, read back as ``.visit_date`` and ``.utm_*``.
+    with an unknown time counts as the latest of all.  The click's own values are
+    fields of the struct, read back as ``.visit_date`` and ``.utm_*``; each channel
+    value sorts right after its NULL flag, so none is carried twice.
     """
     return F.expr(click_rank_sql(ts, source, medium, campaign, null_time_first))
 
