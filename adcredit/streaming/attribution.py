@@ -100,7 +100,12 @@ class AttributionState:
             "rows": rows_path, "attributed": attributed_path}))
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        self.apply(batch, batch_id)
+        # The micro-batch is read once per output; keep it while the batch is applied.
+        batch.persist()
+        try:
+            self.apply(batch, batch_id)
+        finally:
+            batch.unpersist()
 
 
 def streaming_attributed_leads(spark: SparkSession, sessions_landing: str, leads_landing: str,
@@ -124,7 +129,12 @@ def _funnel_batches(store: FunnelStore):
                 *[F.col(f.name).cast(f.dataType) for f in schema.fields])
         tables = MarketingTables(part("sessions", schemas.SESSIONS), part("leads", schemas.LEADS),
                                  part(AD_FEEDS[0], schemas.AD_SPEND), part(AD_FEEDS[1], schemas.AD_SPEND))
-        store.apply_batch(f"{batch_id:012d}", tables)
+        # Each of the four tables is cut from the one micro-batch; keep it while they are written.
+        batch.persist()
+        try:
+            store.apply_batch(f"{batch_id:012d}", tables)
+        finally:
+            batch.unpersist()
     return apply
 
 
