@@ -100,8 +100,9 @@ def lead_duplicates_audit(leads: DataFrame) -> DataFrame:
 def top_active_visitors(paid: DataFrame, leads: DataFrame, k: int = 20) -> DataFrame:
     """The k visitors with the most paid sessions, with their number of lead rows.
 
-    The top k is taken first (a per-partition top-k merged on the driver side of the
-    plan, ``TakeOrderedAndProject``), then lead rows are counted for those k only.
+    The top k is taken first (each partition keeps its own k best, and one task
+    merges those lists, ``TakeOrderedAndProject``), then lead rows are counted for
+    those k only, with the k IDs broadcast.
     """
     counts = (paid.where(F.col("visitor_id").isNotNull())
               .groupBy("visitor_id").agg(F.count(F.lit(1)).alias("paid_sessions")))
