@@ -73,6 +73,11 @@ def week_start(ts: str) -> Column:
     return F.expr(f"date_sub({d}, (dayofweek({d}) + 5) % 7)")
 
 
+def month_start(ts: str) -> Column:
+    """First day of the calendar month holding a timestamp."""
+    return F.expr(f"trunc(CAST({q(ts)} AS DATE), 'MM')")
+
+
 def epoch_micros_sql(ts: str) -> str:
     """Microseconds since 1970-01-01 00:00 of a timestamp without zone.
 

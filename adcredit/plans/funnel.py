@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adcredit.config import DEFAULT_CONFIG, AttributionConfig
-from adcredit.functions.columns import day, week_start
+from adcredit.functions.columns import day, month_start, week_start
 from adcredit.operators import attribution as attr
 from adcredit.operators import metrics, touches
 from adcredit.plans import common_sql as csql
@@ -48,23 +48,32 @@ def last_touch_funnel_rows(t: MarketingTables, cfg: AttributionConfig = DEFAULT_
     return metrics.add_cost(measures, metrics.daily_spend_by_grain(t.ads))
 
 
-def weekly_funnel(t: MarketingTables, cfg: AttributionConfig = DEFAULT_CONFIG) -> DataFrame:
-    """Weekly funnel per channel: visitors distinct per week, cost per week and channel,
-    and leads, purchases and revenue summed from the daily funnel's days of the week."""
+# Calendar periods of the period funnels: output column and the bucket of a timestamp.
+PERIODS = {"week": ("week_start", week_start), "month": ("month_start", month_start)}
+
+
+def period_funnel(t: MarketingTables, period: str, cfg: AttributionConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Funnel per calendar ``period`` ('week' or 'month') and channel.
+
+    Visitors are distinct per period, cost is summed per period and channel, and
+    leads, purchases and revenue are summed from the daily funnel's days of the
+    period.  Each fact is reduced to the period grain before the joins.
+    """
+    col, bucket = PERIODS[period]
     paid = touches.paid_sessions(t.sessions, cfg)
-    visits = (paid.groupBy(week_start("visit_date").alias("week_start"), *UTM)
+    visits = (paid.groupBy(bucket("visit_date").alias(col), *UTM)
               .agg(F.count_distinct("visitor_id").alias("visitors_count")))
-    spend = (t.ads.groupBy(week_start("campaign_date").alias("week_start"), *UTM)
+    spend = (t.ads.groupBy(bucket("campaign_date").alias(col), *UTM)
              .agg(F.sum("daily_spent").cast("bigint").alias("total_cost")))
     attributed = attr.attributed_leads(attr.credited_lead_rows(t.leads, paid, cfg))
     # The daily funnel's lead figures exist only on visited grains with no NULL key.
     lead_days = metrics.lead_totals_by_grain(attributed, cfg).join(
         metrics.paid_visitors_by_grain(paid).select(*GRAIN), on=GRAIN, how="left_semi")
-    leads = (lead_days.groupBy(week_start("visit_date").alias("week_start"), *UTM)
+    leads = (lead_days.groupBy(bucket("visit_date").alias(col), *UTM)
              .agg(F.sum("leads_count").alias("leads_count"),
                   F.sum("purchases_count").alias("purchases_count"),
                   F.sum("revenue").alias("revenue")))
-    keys = ["week_start", *UTM]
+    keys = [col, *UTM]
     out = visits.join(spend, on=keys, how="left").join(leads, on=keys, how="left")
     return out.select(
         *keys, "visitors_count", "total_cost",
@@ -74,6 +83,11 @@ def weekly_funnel(t: MarketingTables, cfg: AttributionConfig = DEFAULT_CONFIG) -
     )
 
 
+def weekly_funnel(t: MarketingTables, cfg: AttributionConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Weekly funnel per channel (weeks start on Monday)."""
+    return period_funnel(t, "week", cfg)
+
+
 # ---------------------------------------------------------------- reports
 
 def paid_visitors_by_grain(spark: SparkSession, folder: str) -> DataFrame:
@@ -157,6 +171,11 @@ def campaign_funnel_weekly(spark: SparkSession, folder: str) -> DataFrame:
     return weekly_funnel(MarketingTables.load(spark, folder))
 
 
+def campaign_funnel_monthly(spark: SparkSession, folder: str) -> DataFrame:
+    """Monthly funnel per UTM channel, visitors counted once per calendar month."""
+    return period_funnel(MarketingTables.load(spark, folder), "month")
+
+
 def last_touch_funnel(spark: SparkSession, folder: str) -> DataFrame:
     """Funnel where each visitor counts once, on their latest paid session."""
     return last_touch_funnel_rows(MarketingTables.load(spark, folder)).orderBy(*metrics.last_touch_order())
@@ -239,34 +258,41 @@ CHANNEL_ROI_SQL = "WITH" + csql.DAILY_FUNNEL_CTE + """,
 totals AS (SELECT utm_source, """ + _ROLLUP + """ FROM daily GROUP BY utm_source)
 SELECT *""" + _UNIT_COSTS + "\nFROM totals"
 
-CAMPAIGN_FUNNEL_WEEKLY_SQL = "WITH" + csql.DAILY_FUNNEL_CTE + """,
+def _period_funnel_sql(unit: str, col: str) -> str:
+    """The period funnel in DuckDB SQL for a ``date_trunc`` unit, output column ``col``."""
+    return "WITH" + csql.DAILY_FUNNEL_CTE + f""",
 wv AS (
-    SELECT CAST(date_trunc('week', visit_date) AS DATE) AS week_start, utm_source, utm_medium, utm_campaign,
+    SELECT CAST(date_trunc('{unit}', visit_date) AS DATE) AS {col}, utm_source, utm_medium, utm_campaign,
            COUNT(DISTINCT visitor_id) AS visitors_count
     FROM paid GROUP BY ALL
 ),
 ws AS (
-    SELECT CAST(date_trunc('week', campaign_date) AS DATE) AS week_start, utm_source, utm_medium, utm_campaign,
+    SELECT CAST(date_trunc('{unit}', campaign_date) AS DATE) AS {col}, utm_source, utm_medium, utm_campaign,
            CAST(SUM(daily_spent) AS BIGINT) AS total_cost
     FROM (SELECT * FROM vk_ads UNION ALL SELECT * FROM ya_ads) GROUP BY ALL
 ),
 wl AS (
-    SELECT CAST(date_trunc('week', visit_date) AS DATE) AS week_start, utm_source, utm_medium, utm_campaign,
+    SELECT CAST(date_trunc('{unit}', visit_date) AS DATE) AS {col}, utm_source, utm_medium, utm_campaign,
            SUM(leads_count) AS leads_count, SUM(purchases_count) AS purchases_count, SUM(revenue) AS revenue
     FROM daily GROUP BY ALL
 )
-SELECT v.week_start, v.utm_source, v.utm_medium, v.utm_campaign, v.visitors_count, s.total_cost,
+SELECT v.{col}, v.utm_source, v.utm_medium, v.utm_campaign, v.visitors_count, s.total_cost,
        CAST(COALESCE(l.leads_count, 0) AS BIGINT) AS leads_count,
        CAST(COALESCE(l.purchases_count, 0) AS BIGINT) AS purchases_count,
        CAST(l.revenue AS BIGINT) AS revenue
 FROM wv AS v
-LEFT JOIN ws AS s ON s.week_start = v.week_start AND s.utm_source = v.utm_source
+LEFT JOIN ws AS s ON s.{col} = v.{col} AND s.utm_source = v.utm_source
      AND s.utm_medium = v.utm_medium AND s.utm_campaign = v.utm_campaign
-LEFT JOIN wl AS l ON l.week_start IS NOT DISTINCT FROM v.week_start
+LEFT JOIN wl AS l ON l.{col} IS NOT DISTINCT FROM v.{col}
      AND l.utm_source IS NOT DISTINCT FROM v.utm_source
      AND l.utm_medium IS NOT DISTINCT FROM v.utm_medium
      AND l.utm_campaign IS NOT DISTINCT FROM v.utm_campaign"""
 
+
+CAMPAIGN_FUNNEL_WEEKLY_SQL = _period_funnel_sql("week", "week_start")
+
+CAMPAIGN_FUNNEL_MONTHLY_SQL = _period_funnel_sql("month", "month_start")
+
 LAST_TOUCH_FUNNEL_SQL = "WITH" + csql.LAST_TOUCH_FUNNEL_CTE + "\nSELECT * FROM touch_funnel" + csql.LAST_TOUCH_ORDER
 
 LAST_TOUCH_FUNNEL_TOP15_SQL = LAST_TOUCH_FUNNEL_SQL + "\nLIMIT 15"
