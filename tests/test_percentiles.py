@@ -7,7 +7,9 @@ import random
 
 import pytest
 
-from adcredit.operators.percentiles import exact_percentiles, percentiles_or_null
+from pyspark.sql import functions as F
+
+from adcredit.operators.percentiles import exact_percentiles, percentiles_or_null, value_key
 
 QUANTILES = [0.0, 0.1, 0.5, 0.9, 0.99, 1.0]
 
@@ -57,3 +59,21 @@ def test_global_percentiles_and_empty_input(spark):
     empty = df.where("x IS NULL")
     assert {r["quantile"]: r["value"] for r in percentiles_or_null(empty, "x", [0.5, 0.9]).collect()} == {
         0.5: None, 0.9: None}
+
+
+def test_fine_keys_split_a_dense_coarse_bucket(spark):
+    # Made-up lags: 3000 distinct values within a third of a second of a day.
+    df = spark.createDataFrame([(i * 1e-7,) for i in range(3000)], "x double")
+    keyed = df.select(value_key(F.col("x"), 2 ** 8).alias("k1"), value_key(F.col("x"), 2 ** 24).alias("k2"))
+    assert keyed.select("k1").distinct().count() == 1
+    assert keyed.groupBy("k1", "k2").count().agg(F.max("count")).first()[0] <= 2
+
+
+def test_keys_keep_the_order_of_values(spark):
+    xs = [-1e6, -3.5, -1e-9, -0.0, 0.0, 1e-12, 1e-7, 0.5, 1.0, 2.0, 1e9]
+    df = spark.createDataFrame([(x,) for x in xs], "x double")
+    rows = df.select("x", value_key(F.col("x"), 2 ** 8).alias("k1"),
+                     value_key(F.col("x"), 2 ** 24).alias("k2")).collect()
+    ordered = sorted(rows, key=lambda r: r.x)
+    for a, b in zip(ordered, ordered[1:]):
+        assert a.k1 <= b.k1 and a.k2 <= b.k2
