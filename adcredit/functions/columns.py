@@ -136,14 +136,6 @@ def click_rank(ts: str = "visit_date", source: str = "utm_source", medium: str =
     return F.expr(click_rank_sql(ts, source, medium, campaign, null_time_first))
 
 
-def ascending_nulls_last_sql(names: list[str]) -> list[str]:
-    """``named_struct`` fields that order the named columns ascending with NULLs last."""
-    out = []
-    for i, n in enumerate(names):
-        out += [f"'_n{i}', {q(n)} IS NULL", f"'_v{i}', {q(n)}"]
-    return out
-
-
 def sort_keys(specs: list[tuple[str, bool]]) -> list[Column]:
     """Sort keys from (column, descending) pairs, NULLs last in both directions."""
     return [F.desc_nulls_last(c) if desc else F.asc_nulls_last(c) for c, desc in specs]
