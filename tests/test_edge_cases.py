@@ -118,3 +118,19 @@ def test_results_do_not_depend_on_session_time_zone(spark, tmp_path, zone):
         assert attribution.last_paid_click(spark, f).first().visit_date == t(1, 10)
     finally:
         spark.conf.set("spark.sql.session.timeZone", before)
+
+
+def test_period_detail_is_the_whole_history_detail_cut_by_day(spark, tmp_path):
+    f = folder_with(spark, tmp_path)
+    start, end = D(2023, 6, 2), D(2023, 6, 5)
+    got = [tuple(r) for r in attribution.last_paid_click_period(spark, f, start, end).collect()]
+    full = attribution.last_paid_click(spark, f).collect()
+    expected = [tuple(r) for r in full
+                if (r.lead_id is not None and start <= r.created_at.date() <= end)
+                or (r.lead_id is None and r.visit_date is not None and start <= r.visit_date.date() <= end)]
+    assert got == expected
+    by_lead = {r[5]: r for r in got if r[5] is not None}
+    # L1 is created inside the window but credited to a click from before it.
+    assert set(by_lead) == {"L1", "L2"} and by_lead["L1"][1] == t(1, 10)
+    # v4's only lead precedes every click, so v4 stays a visitor without a lead.
+    assert [r[0] for r in got if r[5] is None] == ["v4"]
