@@ -6,6 +6,8 @@ import math
 import random
 
 import pytest
+from hypothesis import HealthCheck, given, settings
+from hypothesis import strategies as st
 
 from pyspark.sql import functions as F
 
@@ -77,3 +79,20 @@ def test_keys_keep_the_order_of_values(spark):
     ordered = sorted(rows, key=lambda r: r.x)
     for a, b in zip(ordered, ordered[1:]):
         assert a.k1 <= b.k1 and a.k2 <= b.k2
+
+
+@settings(max_examples=8, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(st.lists(st.tuples(st.sampled_from(["a", "b", None]),
+                          st.one_of(st.none(), st.floats(-1e6, 1e6, allow_nan=False, allow_infinity=False))),
+                min_size=1, max_size=60))
+def test_random_inputs_match_the_plain_computation(spark, rows):
+    df = spark.createDataFrame(rows, "g string, x double")
+    got = {(r["g"], r["quantile"]): r["value"] for r in exact_percentiles(df, "x", QUANTILES, by=["g"]).collect()}
+    groups = {}
+    for g, x in rows:
+        if x is not None:
+            groups.setdefault(g, []).append(x)
+    expected = {(g, q): percentile_cont(xs, q) for g, xs in groups.items() for q in QUANTILES}
+    assert set(got) == set(expected)
+    for k, e in expected.items():
+        assert got[k] == pytest.approx(e, rel=1e-9, abs=1e-9), k
