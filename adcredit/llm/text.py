@@ -10,7 +10,8 @@ from collections.abc import Callable, Iterable, Iterator
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from adcredit.sources.tables import table_path
@@ -44,7 +45,7 @@ def map_texts(docs: DataFrame, work: Callable[[list[bytes]], dict[str, pa.Array]
     ``work`` gets a list of UTF-8 texts and returns an Arrow array of as many values for
     each column of ``schema``, a DDL string.
     """
-    rows = docs.select(*keep, text)
+    rows = docs.select(*keep, *({text} - {*keep}))
     out = StructType([*rows.select(*keep).schema.fields, *StructType.fromDDL(schema).fields])
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -55,3 +56,32 @@ def map_texts(docs: DataFrame, work: Callable[[list[bytes]], dict[str, pa.Array]
                 yield pa.RecordBatch.from_arrays([*kept, *made.values()], names=[*keep, *made])
 
     return rows.mapInArrow(run, out)
+
+
+def in_fold(doc_id: Column, folds: int, fold: int) -> Column:
+    """True for the documents of one of ``folds`` fixed parts of a corpus; false for a null id."""
+    return F.coalesce(F.crc32(doc_id.cast("string").cast("binary")) % folds == fold, F.lit(False))
+
+
+def sample_by_label(docs: DataFrame, per_label: int, chars: int) -> dict[object, list[bytes]]:
+    """A bounded sample of the labelled rows (``doc_id``, ``text``, ``label``), for fitting a classifier.
+
+    At most ``per_label`` texts for each label, chosen by a hash of ``doc_id``.  Of a longer
+    text it holds ``chars`` characters in a row from a place that the hash chooses.  Rows with
+    a null label or a text without characters are left out.
+    """
+    labelled = docs.where("label is not null and length(text) > 0")
+    counts = {r.label: r.rows for r in labelled.groupBy("label").agg(F.count("*").alias("rows")).collect()}
+    if not counts:
+        return {}
+    steps = 1 << 30
+    chance = F.create_map(*[F.lit(x) for label, n in counts.items() for x in (label, min(steps, 1 + int(1.3 * steps * per_label / n)))])
+    place = F.pmod(F.xxhash64("doc_id"), F.lit(steps))
+    start = 1 + F.pmod(F.xxhash64("doc_id", F.lit(1)), F.greatest(F.length("text") - chars, F.lit(0)) + 1)
+    rows = (labelled.where(place < chance[F.col("label")])
+            .select("label", place.alias("place"), F.substring("text", start, F.lit(chars)).alias("text")).collect())
+    found: dict[object, list[bytes]] = {label: [] for label in sorted(counts)}
+    for row in sorted(rows, key=lambda r: (r.place, r.text)):
+        if len(found[row.label]) < per_label:
+            found[row.label].append(row.text.encode())
+    return found
