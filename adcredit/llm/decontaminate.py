@@ -81,6 +81,14 @@ def _windows(df: DataFrame, keys: list[str], span: Column) -> DataFrame:
             .select(*keys, "span", "start", F.array_join(F.slice("words", F.col("start") + 1, F.col("span")), " ").alias("window")))
 
 
+#: Joins rows with the keys of found ones, which have names of their own.
+_SAME = "doc_id <=> found_id and text_hash = found_hash"
+
+
+def _found_keys(df: DataFrame, *more: str) -> DataFrame:
+    return df.select(F.col("doc_id").alias("found_id"), F.col("text_hash").alias("found_hash"), *more)
+
+
 def find_contamination(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
     """Benchmark passages in each document.
 
@@ -110,9 +118,7 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, window: int = WIND
              .groupBy(*key).agg(F.max("n_words").cast("long").alias("n_words"), F.max("known").alias("known")))
     found = materialize(found)
 
-    same = lambda a, b: a.doc_id.eqNullSafe(b.doc_id) & (a.text_hash == b.text_hash)
-    suspects = found.where("known")
-    again = (rows.join(suspects, same(rows, suspects), "left_semi").dropDuplicates(key)
+    again = (rows.join(_found_keys(found.where("known")), F.expr(_SAME), "left_semi").dropDuplicates(key)
              .select(*key, words_of(ascii_lower(F.col("text"))).alias("words")))
     passages = materialize(_windows(items, ["item_id"], F.col("span")).groupBy("span", "window")
                            .agg(F.collect_set(F.col("item_id").cast("string")).alias("items")))
@@ -125,8 +131,8 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, window: int = WIND
     leaks = (hits.select(*key, "items", new.alias("new"))
              .groupBy(*key).agg(F.sum("new").alias("n_hit"), F.array_sort(F.array_distinct(F.flatten(F.collect_set("items")))).alias("items")))
     none = F.array().cast("array<string>")
-    return (found.join(leaks, same(found, leaks), "left")
-            .select(found.doc_id, found.text_hash, "n_words", F.coalesce("n_hit", F.lit(0)).cast("long").alias("n_hit"),
+    return (found.join(_found_keys(leaks, "n_hit", "items"), F.expr(_SAME), "left")
+            .select(*key, "n_words", F.coalesce("n_hit", F.lit(0)).cast("long").alias("n_hit"),
                     F.coalesce(F.size("items"), F.lit(0)).cast("long").alias("n_items"), F.coalesce("items", none).alias("items")))
 
 
@@ -147,5 +153,6 @@ def contamination_report(spark: SparkSession, folder: str) -> DataFrame:
 
 def remove_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """The documents of which the benchmark makes up less than one word in twenty."""
-    found = find_contamination(docs, benchmark).where(contaminated())
-    return docs.join(found, docs.doc_id.eqNullSafe(found.doc_id) & (F.xxhash64(docs.text) == found.text_hash), "left_anti")
+    found = _found_keys(find_contamination(docs, benchmark).where(contaminated()))
+    same = F.expr("doc_id <=> found_id and xxhash64(text) = found_hash")
+    return docs.join(found, same, "left_anti")

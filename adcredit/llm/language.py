@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adcredit.llm.text import in_fold, map_texts, read_table, sample_by_label
+from adcredit.llm.text import in_fold, keep_texts, map_texts, read_table, sample_by_label
 
 #: Bounds of the sample to learn from: texts for each language, and characters of each.
 SAMPLE_TEXTS = 400
@@ -99,27 +99,31 @@ def learn_contexts(samples: dict[str, list[bytes]]) -> ContextTables:
     return ContextTables(languages, symbols, np.ascontiguousarray(cube).reshape(-1), np.ascontiguousarray(bits))
 
 
-def identify_languages(docs: DataFrame, tables: ContextTables | None, keep: tuple[str, ...] = ("doc_id",)) -> DataFrame:
-    """The ``keep`` columns with ``lang_pred`` and ``score`` of each document.
+def language_of(text: bytes, tables: ContextTables | None) -> tuple[str, float]:
+    """A text's language, and its probability if all languages were as likely before."""
+    if tables is None or not any(map(str.isalpha, text.decode())):
+        return UNKNOWN, 0.0
+    bits = tables.code_lengths(text)
+    best = int(bits.argmin())
+    return tables.languages[best], float(1 / np.exp2(np.maximum(bits[best] - bits, -1000)).sum())
 
-    ``score`` is the language's probability if all were as likely before.  A text that is
-    null or has no letter gets ``und`` and 0, as do all if no language could be learned.
-    Ties go to the first language in alphabetical order.
+
+def identify_languages(docs: DataFrame, tables: ContextTables | None) -> DataFrame:
+    """``doc_id``, ``lang_pred`` and ``score`` (0 to 1) of each document.
+
+    A text that is null or has no letter gets ``und`` and 0, as do all if no language could
+    be learned.  Ties go to the first language in alphabetical order.
     """
     def work(texts: list[bytes]) -> dict[str, pa.Array]:
-        names, scores = [], []
-        for text in texts:
-            if tables is None or not any(map(str.isalpha, text.decode())):
-                names.append(UNKNOWN)
-                scores.append(0.0)
-                continue
-            bits = tables.code_lengths(text)
-            best = int(bits.argmin())
-            names.append(tables.languages[best])
-            scores.append(float(1 / np.exp2(np.maximum(bits[best] - bits, -1000)).sum()))
+        names, scores = zip(*[language_of(text, tables) for text in texts], strict=True)
         return {"lang_pred": pa.array(names, pa.string()), "score": pa.array(scores, pa.float64())}
 
-    return map_texts(docs, work, "lang_pred string, score double", keep)
+    return map_texts(docs, work, "lang_pred string, score double")
+
+
+def keep_identified(docs: DataFrame, tables: ContextTables | None) -> DataFrame:
+    """The documents that are in some language."""
+    return keep_texts(docs, lambda texts: pa.array([language_of(t, tables)[0] != UNKNOWN for t in texts], pa.bool_()))
 
 
 def learn_languages(docs: DataFrame) -> ContextTables | None:

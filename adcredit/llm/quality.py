@@ -14,7 +14,7 @@ from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adcredit.llm.text import in_fold, map_texts, read_table, sample_by_label
+from adcredit.llm.text import in_fold, keep_texts, map_texts, read_table, sample_by_label
 
 CHUNK = 512
 STRIDE = 384
@@ -158,15 +158,21 @@ def learn_quality(docs: DataFrame, labels: DataFrame) -> QualityNet | float:
     return fit_quality(sample[1], sample[0], counts[1] / sum(counts.values()))
 
 
-def score_quality(docs: DataFrame, net: QualityNet | float, keep: tuple[str, ...] = ("doc_id",)) -> DataFrame:
-    """The ``keep`` columns with ``score``, the probability that a document is good, for whole texts.
+def scores_of(texts: list[bytes], net: QualityNet | float) -> np.ndarray:
+    return np.full(len(texts), net) if isinstance(net, float) else net.scores(texts)
+
+
+def score_quality(docs: DataFrame, net: QualityNet | float) -> DataFrame:
+    """``doc_id`` and ``score``, the probability that a document is good, for whole texts.
 
     A null text counts as empty; an empty text is scored like any other.
     """
-    def work(texts: list[bytes]) -> dict[str, pa.Array]:
-        return {"score": pa.array(np.full(len(texts), net) if isinstance(net, float) else net.scores(texts), pa.float64())}
+    return map_texts(docs, lambda texts: {"score": pa.array(scores_of(texts, net), pa.float64())}, "score double")
+
 
-    return map_texts(docs, work, "score double", keep)
+def keep_accepted(docs: DataFrame, net: QualityNet | float) -> DataFrame:
+    """The documents with a score of at least ``ACCEPT``."""
+    return keep_texts(docs, lambda texts: pa.array(scores_of(texts, net) >= ACCEPT))
 
 
 def quality_report(spark: SparkSession, folder: str) -> DataFrame:

@@ -192,6 +192,22 @@ def near_duplicates(docs: DataFrame, shingle: int = SHINGLE_WORDS, radius: int =
             .select("doc_id", F.lower(F.lpad(F.hex("fp"), 16, "0")).alias("fingerprint"), "component_id"))
 
 
+def drop_near_duplicates(docs: DataFrame, shingle: int = SHINGLE_WORDS, radius: int = MAX_BITS) -> DataFrame:
+    """The document with the smallest ``doc_id`` of each group of near-duplicates.
+
+    Of rows that repeat that ``doc_id`` one stays.  A group without any ``doc_id`` stays whole,
+    since none of its rows can be named.
+    """
+    found = materialize(near_duplicates(docs, shingle, radius))
+    drop = found.where("doc_id <> component_id or (doc_id is null and component_id is not null)").select("doc_id").distinct()
+    kept = docs.join(drop, docs.doc_id.eqNullSafe(drop.doc_id), "left_anti")
+    repeated = found.where("doc_id = component_id").groupBy("doc_id").count().where("count > 1").select("doc_id")
+    if repeated.isEmpty():
+        return kept
+    return (kept.join(repeated, "doc_id", "left_anti")
+            .unionByName(kept.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id"])))
+
+
 def near_duplicate_report(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of near-identical documents, to keep one of each in a training corpus."""
     return near_duplicates(read_table(spark, folder, "documents"))

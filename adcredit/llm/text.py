@@ -45,7 +45,7 @@ def map_texts(docs: DataFrame, work: Callable[[list[bytes]], dict[str, pa.Array]
     ``work`` gets a list of UTF-8 texts and returns an Arrow array of as many values for
     each column of ``schema``, a DDL string.
     """
-    rows = docs.select(*keep, *({text} - {*keep}))
+    rows = docs.select(*keep, text)
     out = StructType([*rows.select(*keep).schema.fields, *StructType.fromDDL(schema).fields])
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -58,6 +58,16 @@ def map_texts(docs: DataFrame, work: Callable[[list[bytes]], dict[str, pa.Array]
     return rows.mapInArrow(run, out)
 
 
+def keep_texts(docs: DataFrame, work: Callable[[list[bytes]], pa.Array]) -> DataFrame:
+    """The rows of ``docs`` for whose texts ``work`` gives true, with all columns as they were."""
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for first, texts in utf8_groups(batch):
+                yield batch.slice(first, len(texts)).filter(work(texts))
+
+    return docs.mapInArrow(run, docs.schema)
+
+
 def in_fold(doc_id: Column, folds: int, fold: int) -> Column:
     """True for the documents of one of ``folds`` fixed parts of a corpus; false for a null id."""
     return F.coalesce(F.crc32(doc_id.cast("string").cast("binary")) % folds == fold, F.lit(False))
