@@ -28,7 +28,7 @@ class AttributionConfig:
     paid_mediums: tuple[str, ...] = PAID_MEDIUMS
     sale_reason: str = SALE_REASON
     sale_status: int = SALE_STATUS
-    bucket_seconds: int = 300
+    bucket_seconds: int = 86_400
 
 
 DEFAULT_CONFIG = AttributionConfig()

@@ -32,6 +32,11 @@ def _in_list(values) -> str:
     return ", ".join(sql_str(v) for v in values)
 
 
+def mediums_sql(cfg: AttributionConfig = DEFAULT_CONFIG) -> str:
+    """The paid mediums as a SQL list."""
+    return _in_list(cfg.paid_mediums)
+
+
 def is_paid_sql(medium: str = "medium", cfg: AttributionConfig = DEFAULT_CONFIG) -> str:
     return f"coalesce({q(medium)} IN ({_in_list(cfg.paid_mediums)}), false)"
 

@@ -64,10 +64,11 @@ def non_converter_last_touch(paid: DataFrame, converters: DataFrame) -> DataFram
 
     ``converters`` holds a ``visitor_id`` column.  A NULL visitor never equals a
     converter, so the NULL-visitor touch is kept only when there is no converter at
-    all (the SQL ``NOT IN`` rule); that check is a join on a one-row flag.
+    all (the SQL ``NOT IN`` rule); that check is a join on a one-row flag.  Converters are
+    made distinct first, so each map task sends a visitor with many leads once.
     """
     touch = visitor_last_paid_touch(paid)
-    kept = touch.join(converters.select("visitor_id").where("visitor_id IS NOT NULL"),
+    kept = touch.join(converters.select("visitor_id").where("visitor_id IS NOT NULL").distinct(),
                       on="visitor_id", how="left_anti")
     any_converter = converters.selectExpr("1 AS _any").limit(1)
     flagged = kept.selectExpr("*", "CASE WHEN visitor_id IS NULL THEN 1 END AS _any")

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from adcredit.config import DEFAULT_CONFIG, AttributionConfig
 from adcredit.functions.columns import day, is_purchase
 from adcredit.schemas import FUNNEL_COLUMNS, GRAIN, UTM
+from adcredit.sources.storage import materialize
 
 
 def paid_visitors_by_grain(paid: DataFrame) -> DataFrame:
@@ -68,28 +69,24 @@ def last_touch_measures(touches: DataFrame, leads: DataFrame,
     """Last-touch funnel measures per grain, without the cost.
 
     Each visitor has one touch (their latest paid session) and takes every leads row
-    of theirs created at or after it.  Lead rows are joined to touches with an inner
-    join and summed per visitor first: a visitor matches one touch, so the join is
-    linear in leads, and AQE may split a hot visitor's partition because neither
-    side must be preserved.  Touches then take their per-visitor sums with a join of
-    one row per visitor on each side.
+    of theirs created at or after it.  The touches are stored first, so that AQE can
+    split the join at a visitor with very many leads, and leads are summed straight to
+    the grain, never by visitor.
     """
     sale = is_purchase(cfg=cfg)
-    t = touches.where(F.col("visitor_id").isNotNull() & F.col("visit_date").isNotNull()).select(
-        "visitor_id", F.col("visit_date").alias("_touch_time"))
-    paired = leads.where(F.col("visitor_id").isNotNull() & F.col("created_at").isNotNull()).join(
-        t, on="visitor_id", how="inner").where(F.col("created_at") >= F.col("_touch_time"))
-    per_visitor = paired.groupBy("visitor_id").agg(
-        F.count("lead_id").alias("_leads"),
-        F.count(F.when(sale, F.col("lead_id"))).alias("_purchases"),
-        F.sum(F.when(sale, F.col("amount"))).alias("_revenue"),
-    )
-    rows = touches.join(per_visitor, on="visitor_id", how="left")
-    return (rows.groupBy(day("visit_date").alias("visit_date"), *UTM)
-            .agg(F.count("visitor_id").alias("visitors_count"),
-                 F.coalesce(F.sum("_leads"), F.lit(0)).cast("bigint").alias("leads_count"),
-                 F.coalesce(F.sum("_purchases"), F.lit(0)).cast("bigint").alias("purchases_count"),
-                 F.sum("_revenue").cast("bigint").alias("revenue")))
+    grain = [day("visit_date").alias("visit_date"), *UTM]
+    touches = materialize(touches)
+    visits = touches.select(*grain, F.col("visitor_id").isNotNull().cast("bigint").alias("visitors_count"))
+    timed = touches.where("visitor_id IS NOT NULL AND visit_date IS NOT NULL")
+    taken = (leads.where("visitor_id IS NOT NULL AND created_at IS NOT NULL")
+             .join(timed, on="visitor_id", how="inner").where("created_at >= visit_date")
+             .groupBy(*grain).agg(
+                 F.count("lead_id").alias("leads_count"),
+                 F.count(F.when(sale, F.col("lead_id"))).alias("purchases_count"),
+                 F.sum(F.when(sale, F.col("amount"))).alias("revenue")))
+    return (visits.unionByName(taken, allowMissingColumns=True).groupBy(*GRAIN).agg(
+        *[F.coalesce(F.sum(c), F.lit(0)).cast("bigint").alias(c) for c in ("visitors_count", "leads_count", "purchases_count")],
+        F.sum("revenue").cast("bigint").alias("revenue")))
 
 
 def add_cost(measures: DataFrame, spend: DataFrame) -> DataFrame:

@@ -130,3 +130,22 @@ def percentiles_or_null(values: DataFrame, value: str, quantiles: Sequence[float
     base = values.sparkSession.createDataFrame([(float(q),) for q in quantiles], "quantile double")
     found = exact_percentiles(values, value, quantiles, (), stored=stored)
     return base.join(found, on="quantile", how="left")
+
+
+#: Shares at which the sketch is read; the two that matter depend on the number of values.
+SKETCH_STEPS = 2000
+
+
+def approx_percentile(df: DataFrame, column: str, q: float, accuracy: int = 10_000) -> DataFrame:
+    """One row with ``value``, a continuous percentile from a sketch; NULL without values.
+
+    ``percentile_approx`` keeps a summary of fixed size per task and merges them, but it
+    returns one of the values.  With few values the neighbours lie far apart, so the two
+    next to the wanted rank are read from the sketch and interpolated.
+    """
+    shares = F.array(*[F.lit(i / SKETCH_STEPS) for i in range(SKETCH_STEPS + 1)])
+    sketch = df.agg(F.count(column).alias("n"), F.percentile_approx(column, shares, accuracy).alias("at"))
+    rank = q * (F.col("n") - 1)
+    near = lambda r: F.element_at("at", (F.round((r + 0.5) / F.col("n") * SKETCH_STEPS) + 1).cast("int"))
+    low, high = near(F.floor(rank)), near(F.ceil(rank))
+    return sketch.select(F.when(F.col("n") > 0, low + (high - low) * (rank - F.floor(rank))).alias("value"))

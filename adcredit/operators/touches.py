@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from adcredit.config import DEFAULT_CONFIG, AttributionConfig
-from adcredit.functions.columns import click_rank_sql, is_paid_sql
+from adcredit.functions.columns import click_rank_sql, mediums_sql
 
 
 def paid_sessions(sessions: DataFrame, cfg: AttributionConfig = DEFAULT_CONFIG) -> DataFrame:
@@ -14,13 +14,13 @@ def paid_sessions(sessions: DataFrame, cfg: AttributionConfig = DEFAULT_CONFIG)
 
     The IN-list filter is pushed into the Parquet scan.
     """
-    return sessions.where(is_paid_sql("medium", cfg)).selectExpr(
+    return sessions.where(f"medium IN ({mediums_sql(cfg)})").selectExpr(
         "visitor_id", "visit_date", "source AS utm_source", "medium AS utm_medium", "campaign AS utm_campaign")
 
 
 def organic_sessions(sessions: DataFrame, cfg: AttributionConfig = DEFAULT_CONFIG) -> DataFrame:
-    """Exact complement of :func:`paid_sessions`: unpaid, unknown or NULL medium."""
-    return sessions.where(f"NOT {is_paid_sql('medium', cfg)}").select(
+    """Exact complement of :func:`paid_sessions`: unpaid, unknown or NULL medium, also by a pushed filter."""
+    return sessions.where(f"medium IS NULL OR medium NOT IN ({mediums_sql(cfg)})").select(
         "visitor_id", "visit_date", "source", "medium", "campaign")
 
 

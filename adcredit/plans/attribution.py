@@ -16,7 +16,6 @@ from adcredit.config import DEFAULT_CONFIG, AttributionConfig
 from adcredit.functions.columns import day, is_purchase
 from adcredit.operators import attribution as attr
 from adcredit.operators import touches
-from adcredit.plans import common_sql as csql
 from adcredit.sources.storage import materialize
 from adcredit.sources.tables import MarketingTables
 
@@ -110,7 +109,7 @@ def non_converter_last_touch(spark: SparkSession, folder: str) -> DataFrame:
     t = MarketingTables.load(spark, folder)
     paid = touches.paid_sessions(t.sessions)
     rows = attr.credited_lead_rows(t.leads, paid)
-    converters = rows.where(F.col("_click").isNotNull()).select("visitor_id")
+    converters = materialize(rows.where(F.col("_click").isNotNull()).select("visitor_id").distinct())
     return attr.non_converter_last_touch(paid, converters)
 
 
@@ -130,8 +129,9 @@ def unattributed_leads(spark: SparkSession, folder: str) -> DataFrame:
                 .agg(F.max(F.col("_click").isNotNull()).alias("_credited"), F.min(first).alias("_f"))
                 .where(~F.col("_credited"))
                 .select("lead_id", F.col("_f.b").alias("visitor_id"), F.col("_f.a").alias("created_at")))
-    timed = (paid.where(F.col("visitor_id").isNotNull() & F.col("visit_date").isNotNull())
-             .select("visitor_id").distinct().withColumn("_has_paid", F.lit(True)))
+    # Stored, so that AQE can split the join at a visitor with very many leads.
+    timed = materialize(paid.where(F.col("visitor_id").isNotNull() & F.col("visit_date").isNotNull())
+                        .select("visitor_id").distinct()).withColumn("_has_paid", F.lit(True))
     out = per_lead.join(timed, on="visitor_id", how="left")
     cause = (F.when(F.col("visitor_id").isNull() | F.col("created_at").isNull(), F.lit("missing_key"))
              .when(F.col("_has_paid").isNull(), F.lit("no_paid_session"))
@@ -184,64 +184,11 @@ def last_paid_click_period(spark: SparkSession, folder: str,
 
 # ---------------------------------------------------------------- reference SQL (DuckDB)
 
-PAID_SESSIONS_SQL = "WITH" + csql.PAID_CTE + "\nSELECT * FROM paid"
-
 ORGANIC_SESSIONS_SQL = """
 SELECT visitor_id, visit_date, source, medium, campaign FROM sessions
 WHERE medium IS NULL OR medium NOT IN ('cpc', 'cpm', 'cpa', 'youtube', 'cpp', 'tg', 'social')"""
 
-VISITOR_LAST_PAID_TOUCH_SQL = "WITH" + csql.PAID_CTE + "," + csql.LAST_TOUCH_CTE + "\nSELECT * FROM last_touch"
-
-PRIOR_CLICK_PAIRS_SQL = "WITH" + csql.PAID_CTE + """
-SELECT l.lead_id, l.visitor_id, l.created_at, p.visit_date, p.utm_source, p.utm_medium, p.utm_campaign
-FROM leads AS l JOIN paid AS p ON p.visitor_id = l.visitor_id AND p.visit_date <= l.created_at"""
-
-ATTRIBUTED_LEADS_SQL = "WITH" + csql.ATTRIBUTED_CTE + "\nSELECT * FROM attributed"
-
-NON_CONVERTER_LAST_TOUCH_SQL = "WITH" + csql.ATTRIBUTED_CTE + "," + csql.LAST_TOUCH_CTE + """
-SELECT * FROM last_touch WHERE visitor_id NOT IN (SELECT visitor_id FROM row_winner)"""
-
-UNATTRIBUTED_LEADS_SQL = "WITH" + csql.ATTRIBUTED_CTE + """,
-firsts AS (
-    SELECT lead_id, visitor_id, created_at, row_number() OVER (
-        PARTITION BY lead_id ORDER BY created_at ASC NULLS LAST, visitor_id ASC NULLS LAST) AS rn
-    FROM leads
-)
-SELECT f.lead_id, f.visitor_id, f.created_at,
-       CASE WHEN f.visitor_id IS NULL OR f.created_at IS NULL THEN 'missing_key'
-            WHEN NOT EXISTS (SELECT 1 FROM paid AS p WHERE p.visitor_id = f.visitor_id
-                             AND p.visit_date IS NOT NULL) THEN 'no_paid_session'
-            ELSE 'before_first_paid_click' END AS cause
-FROM firsts AS f
-WHERE f.rn = 1 AND NOT EXISTS (SELECT 1 FROM row_winner AS w WHERE w.lead_id IS NOT DISTINCT FROM f.lead_id)"""
-
 LEAD_PURCHASE_FLAGS_SQL = """
 SELECT lead_id, closing_reason, status_id,
        COALESCE(closing_reason = 'Успешная продажа', FALSE) OR COALESCE(status_id = 142, FALSE) AS is_purchase
 FROM leads"""
-
-LEAD_LAST_CLICK_TIME_SQL = "WITH" + csql.LAGS_CTE + "\nSELECT lead_id, created_at, last_click FROM lags"
-
-ATTRIBUTION_COVERAGE_DAILY_SQL = "WITH" + csql.ATTRIBUTED_CTE + """,
-per_lead AS (
-    SELECT CAST(n.created_at AS DATE) AS created_date, n.lead_id,
-           BOOL_OR(w.rid IS NOT NULL) AS credited
-    FROM numbered AS n LEFT JOIN row_winner AS w ON w.rid = n.rid
-    WHERE n.created_at IS NOT NULL
-    GROUP BY 1, 2
-)
-SELECT created_date, COUNT(lead_id) AS leads,
-       COUNT(lead_id) FILTER (WHERE credited) AS attributed,
-       CASE WHEN COUNT(lead_id) = 0 THEN NULL
-            ELSE CAST(COUNT(lead_id) FILTER (WHERE credited) AS DOUBLE) / COUNT(lead_id) END AS share
-FROM per_lead GROUP BY created_date"""
-
-LAST_PAID_CLICK_SQL = "WITH" + csql.DETAIL_CTE + "\nSELECT * FROM detail" + csql.DETAIL_ORDER
-
-LAST_PAID_CLICK_TOP10_SQL = LAST_PAID_CLICK_SQL + "\nLIMIT 10"
-
-LAST_PAID_CLICK_PERIOD_SQL = "WITH" + csql.DETAIL_CTE + """
-SELECT * FROM detail
-WHERE (created_at IS NOT NULL AND CAST(created_at AS DATE) BETWEEN DATE '2024-05-01' AND DATE '2024-05-31')
-   OR (created_at IS NULL AND CAST(visit_date AS DATE) BETWEEN DATE '2024-05-01' AND DATE '2024-05-31')
-""" + csql.DETAIL_ORDER

@@ -11,6 +11,8 @@ one complete result.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,11 +20,10 @@ from adcredit.config import DEFAULT_CONFIG, AttributionConfig
 from adcredit.operators import attribution as attr
 from adcredit.operators import touches
 from adcredit.operators.percentiles import percentiles_or_null
-from adcredit.plans import common_sql as csql
 from adcredit.plans.attribution import attribution_detail
 from adcredit.plans.funnel import daily_funnel
 from adcredit.plans.traffic import organic_visitors
-from adcredit.sources.storage import job_folder, publish, shared_root
+from adcredit.sources.storage import publish, shared_root
 from adcredit.sources.tables import MarketingTables
 
 DASHBOARD_TABLES = ("last_paid_click", "campaign_funnel_daily", "conversion_lag_p90", "organic_visitors_daily")
@@ -60,21 +61,6 @@ def refresh_dashboard(t: MarketingTables, out_root: str, cfg: AttributionConfig
 
 
 def marketing_dashboard_refresh(spark: SparkSession, folder: str) -> DataFrame:
-    """Publishes the four dashboard tables from a data folder into a new output folder."""
-    return refresh_dashboard(MarketingTables.load(spark, folder), job_folder(spark, "marketing_dashboard"))
-
-
-# ---------------------------------------------------------------- reference SQL (DuckDB)
-
-MARKETING_DASHBOARD_REFRESH_SQL = f"""
-SELECT 'last_paid_click' AS table_name,
-       (WITH {csql.DETAIL_CTE} SELECT COUNT(*) FROM detail) AS row_count
-UNION ALL
-SELECT 'campaign_funnel_daily', (WITH {csql.DAILY_FUNNEL_CTE} SELECT COUNT(*) FROM daily)
-UNION ALL
-SELECT 'conversion_lag_p90', 1
-UNION ALL
-SELECT 'organic_visitors_daily',
-       (SELECT COUNT(DISTINCT CAST(visit_date AS DATE)) + MAX(CASE WHEN visit_date IS NULL THEN 1 ELSE 0 END)
-        FROM sessions
-        WHERE medium IS NULL OR medium NOT IN ('cpc', 'cpm', 'cpa', 'youtube', 'cpp', 'tg', 'social'))"""
+    """Publishes the four dashboard tables of a data folder, replacing those of the run before."""
+    name = hashlib.sha256(folder.rstrip("/").encode()).hexdigest()[:16]
+    return refresh_dashboard(MarketingTables.load(spark, folder), f"{shared_root(spark)}/adcredit/marketing_dashboard/{name}")

@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from adcredit.operators import metrics
-from adcredit.plans import common_sql as csql
 from adcredit.plans.attribution import attribution_detail
 from adcredit.plans.funnel import daily_funnel
 from adcredit.sources.csv_sink import read_csv_as_text, write_csv
@@ -25,21 +24,3 @@ def export_campaign_funnel_csv(spark: SparkSession, folder: str) -> DataFrame:
     funnel = daily_funnel(MarketingTables.load(spark, folder)).orderBy(*metrics.funnel_order())
     target = write_csv(funnel, f"{job_folder(spark, 'export_campaign_funnel_csv')}/campaign_funnel_daily")
     return read_csv_as_text(spark, target, funnel.columns)
-
-
-# ---------------------------------------------------------------- reference SQL (DuckDB)
-
-_TS = "strftime({c}, '%Y-%m-%d %H:%M:%S.%g')"
-
-EXPORT_LAST_PAID_CLICK_CSV_SQL = "WITH" + csql.DETAIL_CTE + f"""
-SELECT visitor_id, {_TS.format(c="visit_date")} AS visit_date, utm_source, utm_medium, utm_campaign,
-       lead_id, {_TS.format(c="created_at")} AS created_at, CAST(amount AS VARCHAR) AS amount,
-       closing_reason, CAST(status_id AS VARCHAR) AS status_id
-FROM detail"""
-
-EXPORT_CAMPAIGN_FUNNEL_CSV_SQL = "WITH" + csql.DAILY_FUNNEL_CTE + """
-SELECT strftime(visit_date, '%Y-%m-%d') AS visit_date, CAST(visitors_count AS VARCHAR) AS visitors_count,
-       utm_source, utm_medium, utm_campaign, CAST(total_cost AS VARCHAR) AS total_cost,
-       CAST(leads_count AS VARCHAR) AS leads_count, CAST(purchases_count AS VARCHAR) AS purchases_count,
-       CAST(revenue AS VARCHAR) AS revenue
-FROM daily"""

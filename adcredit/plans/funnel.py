@@ -17,7 +17,6 @@ from adcredit.config import DEFAULT_CONFIG, AttributionConfig
 from adcredit.functions.columns import day, month_start, week_start
 from adcredit.operators import attribution as attr
 from adcredit.operators import metrics, touches
-from adcredit.plans import common_sql as csql
 from adcredit.schemas import GRAIN, UTM
 from adcredit.sources.tables import MarketingTables
 
@@ -66,10 +65,7 @@ def period_funnel(t: MarketingTables, period: str, cfg: AttributionConfig = DEFA
     spend = (t.ads.groupBy(bucket("campaign_date").alias(col), *UTM)
              .agg(F.sum("daily_spent").cast("bigint").alias("total_cost")))
     attributed = attr.attributed_leads(attr.credited_lead_rows(t.leads, paid, cfg))
-    # The daily funnel's lead figures exist only on visited grains with no NULL key.
-    lead_days = metrics.lead_totals_by_grain(attributed, cfg).join(
-        metrics.paid_visitors_by_grain(paid).select(*GRAIN), on=GRAIN, how="left_semi")
-    leads = (lead_days.groupBy(bucket("visit_date").alias(col), *UTM)
+    leads = (metrics.lead_totals_by_grain(attributed, cfg).groupBy(bucket("visit_date").alias(col), *UTM)
              .agg(F.sum("leads_count").alias("leads_count"),
                   F.sum("purchases_count").alias("purchases_count"),
                   F.sum("revenue").alias("revenue")))
@@ -205,106 +201,3 @@ def funnel_model_comparison(spark: SparkSession, folder: str) -> DataFrame:
         "daily_leads", F.coalesce("touch_leads", F.lit(0)).cast("bigint").alias("touch_leads"),
         "daily_revenue", "touch_revenue",
     )
-
-
-# ---------------------------------------------------------------- reference SQL (DuckDB)
-
-_GRAIN_EQ = """ON {a}.visit_date = {b}.visit_date AND {a}.utm_source = {b}.utm_source
-         AND {a}.utm_medium = {b}.utm_medium AND {a}.utm_campaign = {b}.utm_campaign"""
-
-PAID_VISITORS_BY_GRAIN_SQL = "WITH" + csql.PAID_CTE + """
-SELECT CAST(visit_date AS DATE) AS visit_date, utm_source, utm_medium, utm_campaign,
-       COUNT(DISTINCT visitor_id) AS visitors_count
-FROM paid GROUP BY ALL"""
-
-DAILY_SPEND_BY_GRAIN_SQL = "WITH" + csql.SPEND_CTE + "\nSELECT * FROM spend"
-
-LEAD_TOTALS_BY_GRAIN_SQL = "WITH" + csql.DAILY_FUNNEL_CTE + "\nSELECT * FROM lead_totals"
-
-CAMPAIGN_FUNNEL_DAILY_SQL = "WITH" + csql.DAILY_FUNNEL_CTE + "\nSELECT * FROM daily" + csql.FUNNEL_ORDER
-
-CAMPAIGN_FUNNEL_PERIOD_SQL = "WITH" + csql.DAILY_FUNNEL_CTE + """
-SELECT visit_date, visitors_count, total_cost, leads_count, purchases_count, revenue,
-       utm_source, utm_medium, utm_campaign
-FROM daily WHERE visit_date BETWEEN DATE '2024-05-01' AND DATE '2024-05-31'""" + csql.FUNNEL_ORDER
-
-_ROLLUP = """CAST(SUM(visitors_count) AS BIGINT) AS visitors_count,
-       CAST(SUM(total_cost) AS BIGINT) AS total_cost,
-       CAST(SUM(leads_count) AS BIGINT) AS leads_count,
-       CAST(SUM(purchases_count) AS BIGINT) AS purchases_count,
-       CAST(SUM(revenue) AS BIGINT) AS revenue"""
-
-_UNIT_COSTS = """,
-       CASE WHEN visitors_count = 0 THEN NULL ELSE CAST(total_cost AS DOUBLE) / visitors_count END AS cpu,
-       CASE WHEN leads_count = 0 THEN NULL ELSE CAST(total_cost AS DOUBLE) / leads_count END AS cpl,
-       CASE WHEN purchases_count = 0 THEN NULL ELSE CAST(total_cost AS DOUBLE) / purchases_count END AS cppu,
-       CASE WHEN total_cost = 0 THEN NULL
-            ELSE CAST(revenue - total_cost AS DOUBLE) * 100.0 / total_cost END AS roi"""
-
-CAMPAIGN_FUNNEL_TOTALS_SQL = "WITH" + csql.DAILY_FUNNEL_CTE + """
-SELECT utm_source, utm_medium, utm_campaign, """ + _ROLLUP + """
-FROM daily GROUP BY utm_source, utm_medium, utm_campaign"""
-
-SOURCE_FUNNEL_DAILY_SQL = "WITH" + csql.DAILY_FUNNEL_CTE + """
-SELECT visit_date, utm_source, """ + _ROLLUP + """
-FROM daily GROUP BY visit_date, utm_source"""
-
-CAMPAIGN_ROI_SQL = "WITH" + csql.DAILY_FUNNEL_CTE + """,
-totals AS (SELECT utm_source, utm_medium, utm_campaign, """ + _ROLLUP + """
-           FROM daily GROUP BY utm_source, utm_medium, utm_campaign)
-SELECT *""" + _UNIT_COSTS + "\nFROM totals"
-
-CHANNEL_ROI_SQL = "WITH" + csql.DAILY_FUNNEL_CTE + """,
-totals AS (SELECT utm_source, """ + _ROLLUP + """ FROM daily GROUP BY utm_source)
-SELECT *""" + _UNIT_COSTS + "\nFROM totals"
-
-def _period_funnel_sql(unit: str, col: str) -> str:
-    """The period funnel in DuckDB SQL for a ``date_trunc`` unit, output column ``col``."""
-    return "WITH" + csql.DAILY_FUNNEL_CTE + f""",
-wv AS (
-    SELECT CAST(date_trunc('{unit}', visit_date) AS DATE) AS {col}, utm_source, utm_medium, utm_campaign,
-           COUNT(DISTINCT visitor_id) AS visitors_count
-    FROM paid GROUP BY ALL
-),
-ws AS (
-    SELECT CAST(date_trunc('{unit}', campaign_date) AS DATE) AS {col}, utm_source, utm_medium, utm_campaign,
-           CAST(SUM(daily_spent) AS BIGINT) AS total_cost
-    FROM (SELECT * FROM vk_ads UNION ALL SELECT * FROM ya_ads) GROUP BY ALL
-),
-wl AS (
-    SELECT CAST(date_trunc('{unit}', visit_date) AS DATE) AS {col}, utm_source, utm_medium, utm_campaign,
-           SUM(leads_count) AS leads_count, SUM(purchases_count) AS purchases_count, SUM(revenue) AS revenue
-    FROM daily GROUP BY ALL
-)
-SELECT v.{col}, v.utm_source, v.utm_medium, v.utm_campaign, v.visitors_count, s.total_cost,
-       CAST(COALESCE(l.leads_count, 0) AS BIGINT) AS leads_count,
-       CAST(COALESCE(l.purchases_count, 0) AS BIGINT) AS purchases_count,
-       CAST(l.revenue AS BIGINT) AS revenue
-FROM wv AS v
-LEFT JOIN ws AS s ON s.{col} = v.{col} AND s.utm_source = v.utm_source
-     AND s.utm_medium = v.utm_medium AND s.utm_campaign = v.utm_campaign
-LEFT JOIN wl AS l ON l.{col} IS NOT DISTINCT FROM v.{col}
-     AND l.utm_source IS NOT DISTINCT FROM v.utm_source
-     AND l.utm_medium IS NOT DISTINCT FROM v.utm_medium
-     AND l.utm_campaign IS NOT DISTINCT FROM v.utm_campaign"""
-
-
-CAMPAIGN_FUNNEL_WEEKLY_SQL = _period_funnel_sql("week", "week_start")
-
-CAMPAIGN_FUNNEL_MONTHLY_SQL = _period_funnel_sql("month", "month_start")
-
-LAST_TOUCH_FUNNEL_SQL = "WITH" + csql.LAST_TOUCH_FUNNEL_CTE + "\nSELECT * FROM touch_funnel" + csql.LAST_TOUCH_ORDER
-
-LAST_TOUCH_FUNNEL_TOP15_SQL = LAST_TOUCH_FUNNEL_SQL + "\nLIMIT 15"
-
-FUNNEL_MODEL_COMPARISON_SQL = "WITH" + csql.DAILY_FUNNEL_CTE + "," + csql.LAST_TOUCH_CTE + """,
-""" + csql.LAST_TOUCH_FUNNEL_CTE.split("spend AS (", 1)[1].split("),\n", 1)[1] + """
-SELECT d.visit_date, d.utm_source, d.utm_medium, d.utm_campaign,
-       d.visitors_count AS daily_visitors, CAST(COALESCE(t.visitors_count, 0) AS BIGINT) AS touch_visitors,
-       d.leads_count AS daily_leads, CAST(COALESCE(t.leads_count, 0) AS BIGINT) AS touch_leads,
-       d.revenue AS daily_revenue, t.revenue AS touch_revenue
-FROM daily AS d
-LEFT JOIN touch_funnel AS t ON t.visit_date IS NOT DISTINCT FROM d.visit_date
-     AND t.utm_source IS NOT DISTINCT FROM d.utm_source
-     AND t.utm_medium IS NOT DISTINCT FROM d.utm_medium
-     AND t.utm_campaign IS NOT DISTINCT FROM d.utm_campaign"""

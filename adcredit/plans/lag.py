@@ -13,8 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from adcredit.operators import attribution as attr
-from adcredit.operators.percentiles import exact_percentiles, percentiles_or_null
-from adcredit.plans import common_sql as csql
+from adcredit.operators.percentiles import approx_percentile, exact_percentiles, percentiles_or_null
 from adcredit.plans.attribution import lead_rows
 from adcredit.schemas import UTM
 from adcredit.sources.storage import materialize
@@ -79,46 +78,6 @@ def conversion_lag_histogram(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def approx_conversion_lag_p90(spark: SparkSession, folder: str, accuracy: int = 10_000) -> DataFrame:
-    """90th percentile of the lags from a mergeable quantile sketch in bounded memory.
-
-    ``percentile_approx`` keeps a Greenwald-Khanna summary of fixed size per task
-    and merges them; its rank error is at most 1/accuracy of the row count.
-    """
-    lags = lag_groups(MarketingTables.load(spark, folder))
-    return lags.agg(F.percentile_approx("days_to_lead", 0.9, accuracy).alias("days_p90"))
-
-
-# ---------------------------------------------------------------- reference SQL (DuckDB)
-
-DAYS_TO_LEAD_SQL = "WITH" + csql.LAGS_CTE + "\nSELECT lead_id, created_at, days_to_lead FROM lags"
-
-CONVERSION_LAG_P90_SQL = "WITH" + csql.LAGS_CTE + """
-SELECT quantile_cont(days_to_lead, 0.9) AS dias_percentil_90 FROM lags"""
-
-CONVERSION_LAG_PERCENTILES_SQL = "WITH" + csql.LAGS_CTE + "\n" + "\nUNION ALL\n".join(
-    f"SELECT CAST({q} AS DOUBLE) AS quantile, quantile_cont(days_to_lead, {q}) AS days FROM lags"
-    for q in LAG_QUANTILES)
-
-CONVERSION_LAG_BY_CHANNEL_SQL = "WITH" + csql.PAID_CTE + """,
-grp_clicks AS (
-    SELECT l.lead_id, l.created_at, p.visit_date, p.utm_source, p.utm_medium, p.utm_campaign,
-           row_number() OVER (
-               PARTITION BY l.lead_id, l.created_at
-               ORDER BY p.visit_date DESC, p.utm_source ASC NULLS LAST, p.utm_medium ASC NULLS LAST,
-                        p.utm_campaign ASC NULLS LAST) AS rn
-    FROM leads AS l JOIN paid AS p ON p.visitor_id = l.visitor_id AND p.visit_date <= l.created_at
-),
-lags AS (
-    SELECT utm_source, utm_medium, utm_campaign,
-           CAST(epoch_us(created_at) - epoch_us(visit_date) AS DOUBLE) / 86400000000.0 AS d
-    FROM grp_clicks WHERE rn = 1
-)
-SELECT utm_source, utm_medium, utm_campaign, COUNT(*) AS leads,
-       quantile_cont(d, 0.5) AS p50, quantile_cont(d, 0.9) AS p90
-FROM lags GROUP BY ALL"""
-
-CONVERSION_LAG_HISTOGRAM_SQL = "WITH" + csql.LAGS_CTE + """,
-per_day AS (SELECT CAST(floor(days_to_lead) AS BIGINT) AS lag_days, COUNT(*) AS leads FROM lags GROUP BY 1)
-SELECT lag_days, leads,
-       CAST(SUM(leads) OVER (ORDER BY lag_days) AS DOUBLE) / SUM(leads) OVER () AS cumulative_share
-FROM per_day ORDER BY lag_days"""
+    """90th percentile of the lags from a mergeable quantile sketch in bounded memory."""
+    return approx_percentile(lag_groups(MarketingTables.load(spark, folder)), "days_to_lead", 0.9, accuracy).select(
+        F.col("value").alias("days_p90"))

@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 from adcredit.config import AD_FEEDS
 from adcredit.functions.columns import day, is_paid
 from adcredit.operators import audits, metrics, touches
-from adcredit.plans import common_sql as csql
 from adcredit.schemas import GRAIN, UTM
 from adcredit.sources.tables import MarketingTables, tag_ad_feeds
 
@@ -186,29 +185,6 @@ SELECT CAST(COUNT(*) AS BIGINT) AS days,
        CASE WHEN COUNT(*) >= 2 AND MIN(x) < MAX(x) AND MIN(y) < MAX(y) THEN corr(x, y) END AS pearson
 FROM j"""
 
-_PAID_GRAINS = """
-paid_grains AS (
-    SELECT DISTINCT CAST(visit_date AS DATE) AS visit_date, source AS utm_source, medium AS utm_medium,
-           campaign AS utm_campaign
-    FROM sessions WHERE medium IN ('cpc', 'cpm', 'cpa', 'youtube', 'cpp', 'tg', 'social')
-)"""
-
-SPEND_RECONCILIATION_SQL = "WITH" + csql.SPEND_CTE + "," + _PAID_GRAINS + """
-SELECT s.visit_date, CAST(SUM(s.total_cost) AS BIGINT) AS total_spend,
-       CAST(SUM(s.total_cost) FILTER (WHERE g.visit_date IS NOT NULL) AS BIGINT) AS funnel_cost,
-       CAST(COALESCE(SUM(s.total_cost), 0)
-            - COALESCE(SUM(s.total_cost) FILTER (WHERE g.visit_date IS NOT NULL), 0) AS BIGINT) AS unmatched
-FROM spend AS s
-LEFT JOIN paid_grains AS g ON g.visit_date = s.visit_date AND g.utm_source = s.utm_source
-     AND g.utm_medium = s.utm_medium AND g.utm_campaign = s.utm_campaign
-GROUP BY s.visit_date"""
-
-SPEND_WITHOUT_VISITS_SQL = "WITH" + csql.SPEND_CTE + "," + _PAID_GRAINS + """
-SELECT s.* FROM spend AS s
-WHERE NOT EXISTS (SELECT 1 FROM paid_grains AS g WHERE g.visit_date = s.visit_date
-                  AND g.utm_source = s.utm_source AND g.utm_medium = s.utm_medium
-                  AND g.utm_campaign = s.utm_campaign)"""
-
 TOP_ACTIVE_VISITORS_SQL = """
 WITH c AS (
     SELECT visitor_id, COUNT(*) AS paid_sessions FROM sessions

@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-import bisect
-
 import pytest
 
+from adcredit.operators.percentiles import approx_percentile
 from adcredit.plans import funnel, lag, traffic
+from plain_model import percentile
 
 
 @pytest.fixture(params=["sf0.01", "odd"])
@@ -37,13 +37,17 @@ def test_approx_organic_visitors_match_the_exact_counts(spark, folder):
     assert all(within_sketch_error(approx[k], exact[k]) for k in exact)
 
 
-def test_approx_p90_has_a_rank_near_the_90th_percent(spark, folder):
-    lags = sorted(r.days_to_lead for r in lag.days_to_lead(spark, folder).collect() if r.days_to_lead is not None)
-    accuracy = 10_000
-    [row] = lag.approx_conversion_lag_p90(spark, folder, accuracy=accuracy).collect()
-    n = len(lags)
-    # The sketch returns one of the values; its rank is within n / accuracy of 0.9 n.
-    lo, hi = bisect.bisect_left(lags, row.days_p90), bisect.bisect_right(lags, row.days_p90)
-    target = 0.9 * n
-    slack = n / accuracy + 1
-    assert lo - slack <= target <= hi + slack
+def test_approx_p90_lies_between_close_percentiles(spark, data_dir):
+    for table in ("sf0.001", "sf0.01", "odd"):
+        lags = [r.days_to_lead for r in lag.days_to_lead(spark, f"{data_dir}/{table}").collect()]
+        [row] = lag.approx_conversion_lag_p90(spark, f"{data_dir}/{table}").collect()
+        assert percentile(lags, 0.89) <= row.days_p90 <= percentile(lags, 0.91)
+
+
+@pytest.mark.parametrize("values", [[3.0], [1.0, 2.0], [float(i * i) for i in range(10)], []])
+def test_approx_percentile_of_few_values(spark, values):
+    [row] = approx_percentile(spark.createDataFrame([(v,) for v in values], "x double"), "x", 0.9).collect()
+    if not values:
+        assert row.value is None
+    else:
+        assert percentile(values, 0.89) <= row.value <= percentile(values, 0.91)
