@@ -128,7 +128,8 @@ def keep_identified(docs: DataFrame, tables: ContextTables | None) -> DataFrame:
 
 def learn_languages(docs: DataFrame) -> ContextTables | None:
     """Context tables from a bounded sample of the rows (``doc_id``, ``text``, ``lang``) with a language."""
-    samples = sample_by_label(docs.select("doc_id", "text", F.col("lang").alias("label")), SAMPLE_TEXTS, SAMPLE_CHARS)
+    samples = sample_by_label(docs.select("doc_id", "text", F.col("lang").alias("label")), None, SAMPLE_TEXTS, SAMPLE_CHARS)
+    samples = {lang: texts for lang, texts in samples.items() if texts}
     return learn_contexts(samples) if samples else None
 
 

@@ -152,7 +152,7 @@ def learn_quality(docs: DataFrame, labels: DataFrame) -> QualityNet | float:
     """
     marked = labels.where("quality in (0, 1)").select("doc_id", F.col("quality").cast("int").alias("label"))
     counts = {r.label: r.rows for r in marked.groupBy("label").agg(F.count("*").alias("rows")).collect()}
-    sample = sample_by_label(docs.select("doc_id", "text").join(marked, "doc_id"), SAMPLE_TEXTS, SAMPLE_CHARS)
+    sample = sample_by_label(docs.select("doc_id", "text"), marked, SAMPLE_TEXTS, SAMPLE_CHARS)
     if not sample.get(0) or not sample.get(1):
         return float(0 not in counts)
     return fit_quality(sample[1], sample[0], counts[1] / sum(counts.values()))

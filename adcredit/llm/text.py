@@ -73,14 +73,17 @@ def in_fold(doc_id: Column, folds: int, fold: int) -> Column:
     return F.coalesce(F.crc32(doc_id.cast("string").cast("binary")) % folds == fold, F.lit(False))
 
 
-def sample_by_label(docs: DataFrame, per_label: int, chars: int) -> dict[object, list[bytes]]:
-    """A bounded sample of the labelled rows (``doc_id``, ``text``, ``label``), for fitting a classifier.
+def sample_by_label(docs: DataFrame, labels: DataFrame | None, per_label: int, chars: int) -> dict[object, list[bytes]]:
+    """A bounded sample of labelled texts, for fitting a classifier.
+
+    ``docs`` has ``doc_id`` and ``text``; ``label`` is a column of it or, by ``doc_id``, of
+    ``labels``.  Rows are chosen before that join, so it sends a small table to the documents.
 
     At most ``per_label`` texts for each label, chosen by a hash of ``doc_id``.  Of a longer
     text it holds ``chars`` characters in a row from a place that the hash chooses.  Rows with
     a null label or a text without characters are left out.
     """
-    labelled = docs.where("label is not null and length(text) > 0")
+    labelled = (docs if labels is None else labels).where("label is not null")
     counts = {r.label: r.rows for r in labelled.groupBy("label").agg(F.count("*").alias("rows")).collect()}
     if not counts:
         return {}
@@ -88,7 +91,10 @@ def sample_by_label(docs: DataFrame, per_label: int, chars: int) -> dict[object,
     chance = F.create_map(*[F.lit(x) for label, n in counts.items() for x in (label, min(steps, 1 + int(1.3 * steps * per_label / n)))])
     place = F.pmod(F.xxhash64("doc_id"), F.lit(steps))
     start = 1 + F.pmod(F.xxhash64("doc_id", F.lit(1)), F.greatest(F.length("text") - chars, F.lit(0)) + 1)
-    rows = (labelled.where(place < chance[F.col("label")])
+    chosen = labelled.where(place < chance[F.col("label")])
+    if labels is not None:
+        chosen = docs.join(F.broadcast(chosen), "doc_id")
+    rows = (chosen.where("length(text) > 0")
             .select("label", place.alias("place"), F.substring("text", start, F.lit(chars)).alias("text")).collect())
     found: dict[object, list[bytes]] = {label: [] for label in sorted(counts)}
     for row in sorted(rows, key=lambda r: (r.place, r.text)):
