@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from adcredit.llm.text import map_texts, read_table
+from adcredit.sources.storage import materialize
 
 #: How the vocabulary's texts are split before its merges: contractions, then letters,
 #: digits or signs with a leading space, then white space.
@@ -76,8 +77,9 @@ def length_histogram(counts: DataFrame) -> DataFrame:
     ``truncated_tokens`` is what remains when every document is cut at this length, and the
     last row's is the corpus's total.
     """
-    sizes = (counts.groupBy("n_tokens").agg(F.count("*").alias("documents"))
-             .withColumn("band", F.floor(F.col("n_tokens") / BAND)))
+    # Stored, as it is read twice and holds a row for each length at most.
+    sizes = materialize(counts.groupBy("n_tokens").agg(F.count("*").alias("documents"))
+                        .withColumn("band", F.floor(F.col("n_tokens") / BAND)))
     longest_first = Window.orderBy(F.desc("band")).rowsBetween(Window.unboundedPreceding, -1)
     all_bands = Window.orderBy(F.lit(0)).rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     bands = (sizes.groupBy("band").agg(F.sum("documents").alias("docs"), F.sum(F.col("documents") * F.col("n_tokens")).alias("tokens"))
