@@ -28,14 +28,14 @@ def attributed_leads(rows: DataFrame) -> DataFrame:
     """One row per attributed lead_id (NULL is one id) from :func:`credited_lead_rows`.
 
     Among rows sharing a lead_id the latest winning click wins, then the smallest
-    (created_at, amount, closing_reason, status_id), NULLs last.  A grouped ``min``
+    (created_at, amount, closing_reason, status_id, visitor_id), NULLs last.  A grouped ``min``
     over an ordering struct keeps this a partial aggregate, so repeated IDs are
     combined before the shuffle.
     """
     pick = ("min(named_struct('a', _click._neg_us, "
             "'b0', created_at IS NULL, 'b', created_at, 'c0', amount IS NULL, 'c', amount, "
             "'d0', closing_reason IS NULL, 'd', closing_reason, 'e0', status_id IS NULL, 'e', status_id, "
-            "'k', _click, 'f0', visitor_id IS NULL, 'f', visitor_id))")
+            "'f', visitor_id, 'k', _click))")
     best = rows.where("_click IS NOT NULL").groupBy("lead_id").agg(F.expr(pick).alias("p"))
     return best.selectExpr(
         "lead_id", "p.f AS visitor_id", "p.b AS created_at", "p.c AS amount",

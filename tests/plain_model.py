@@ -67,7 +67,7 @@ class Model:
             lead["pairs"] = [c for c in self.clicks[lead["visitor_id"]] if lead["visitor_id"] and c[0] and lead["created_at"] and c[0] <= lead["created_at"]]
             lead["click"] = min(lead["pairs"], key=self.rank, default=None)
         credited = sorted((x for x in self.leads if x["click"]), key=lambda x: last(x["lead_id"]))
-        self.attributed = [min(same, key=lambda x: (FAR - x["click"][0], last(x["created_at"], x["amount"], x["closing_reason"], x["status_id"], *x["click"][1:], x["visitor_id"])))
+        self.attributed = [min(same, key=lambda x: (FAR - x["click"][0], last(x["created_at"], x["amount"], x["closing_reason"], x["status_id"], x["visitor_id"])))
                            for _, same in groupby(credited, key=lambda x: last(x["lead_id"]))]
         self.touch = {v: min(c, key=lambda x: (x[0] is not None, self.rank(x))) for v, c in self.clicks.items() if c}
         self.visits, self.spend = self.by_grain(day), self.cost(day)
