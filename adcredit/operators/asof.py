@@ -39,15 +39,18 @@ def attach_last_click(left: DataFrame, clicks: DataFrame, *, time_col: str = "cr
 
     ``left`` keeps all its rows and columns; ``_click`` is NULL when the row has a
     NULL key or time, or no click of its key at or before it.  ``clicks`` needs
-    ``key``, ``visit_date`` and ``utm_source/medium/campaign``; clicks with a NULL
-    key or time never win.
+    ``key`` (a string), ``visit_date`` and ``utm_source/medium/campaign``; clicks with a
+    NULL key or time never win.
     """
     slice_us = int(cfg.bucket_seconds) * 1_000_000
     left_cols = left.columns
     k, t = q(key), q(time_col)
 
+    # Spark 4.1 takes the union of two inputs shuffled by one key as still dealt by that key, even
+    # where adaptive execution has merged their partitions differently, and then windows miss
+    # rows.  A computed key on one side makes it shuffle the union.
     c = clicks.where(f"{k} IS NOT NULL AND visit_date IS NOT NULL").selectExpr(
-        k,
+        f"concat({k}, '') AS {k}",
         f"CAST(floor({epoch_micros_sql('visit_date')} / {slice_us}) AS BIGINT) AS _b",
         "visit_date AS _t",
         "0 AS _kind",

@@ -1,55 +1,83 @@
-"""Keeping a stored daily campaign funnel current as input batches arrive.
-
-A :class:`FunnelStore` folder holds the raw rows of every applied batch, the
-published funnel table, and a manifest naming both.  Applying a batch:
-
-1. writes the batch's rows to new input folders (never touching earlier ones);
-2. recomputes the daily funnel over all rows received, because one new lead can be
-   credited to an old click and a late spend correction changes an old day;
-3. merges it into the stored table: grains whose values changed or appeared are
-   upserted, grains that vanished are removed, unchanged rows are carried over;
-4. writes the merged table as a new version and then replaces the manifest in one
-   atomic rename.
-
-Until step 4 completes the store is unchanged, so a stop at any point followed by
-a rerun gives the same table; rerunning a batch already in the manifest does
-nothing.
+"""Keeping lead attribution and the daily campaign funnel current as batches arrive.
+
+A new click can win an old lead, a new lead can be credited to an old click, and a late
+spend correction changes an old day.  So that a batch costs what it touches and not the
+whole history, the state is kept in parts (:mod:`adcredit.sources.parts`):
+
+* clicks and leads received, by a hash of the visitor.  The as-of join runs again for the
+  batch's visitors only;
+* credited lead rows and attributed leads, by a hash of the lead ID, because rows of several
+  visitors may share one;
+* the visitors seen, by day, to count each once;
+* the funnel's sums, by day.  A batch adds the difference that it makes: new visitors, new
+  spend, and leads as they are now less leads as they were.
+
+The result equals the reports computed over all rows received, whatever the order of arrival.
 """
 
 from __future__ import annotations
 
-import json
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from adcredit import schemas
-from adcredit.config import AD_FEEDS, DEFAULT_CONFIG, AttributionConfig
-from adcredit.plans.funnel import daily_funnel
-from adcredit.schemas import FUNNEL, FUNNEL_COLUMNS, GRAIN
-from adcredit.sources.storage import new_version, read_text, write_text_atomic, write_version
+from adcredit.config import DEFAULT_CONFIG, AttributionConfig
+from adcredit.functions.columns import day, is_purchase
+from adcredit.operators import attribution as attr
+from adcredit.operators import metrics, touches
+from adcredit.schemas import FUNNEL_COLUMNS, GRAIN, UTM
+from adcredit.sources.parts import PartTables, by_day, by_hash, parts_of
+from adcredit.sources.storage import materialize
 from adcredit.sources.tables import MarketingTables
 
-INPUTS = {"sessions": schemas.SESSIONS, "leads": schemas.LEADS,
-          AD_FEEDS[0]: schemas.AD_SPEND, AD_FEEDS[1]: schemas.AD_SPEND}
-MANIFEST = "_MANIFEST.json"
+#: Parts of the tables that are dealt by visitor or lead; a store keeps the number it began with.
+HASH_PARTS = 64
 
+CLICKS = "visitor_id string, visit_date timestamp_ntz, utm_source string, utm_medium string, utm_campaign string"
+SEEN = "visit_date date, utm_source string, utm_medium string, utm_campaign string, visitor_id string"
+ATTRIBUTED = ("lead_id string, visitor_id string, created_at timestamp_ntz, amount int, closing_reason string, "
+              "status_id bigint, visit_date timestamp_ntz, utm_source string, utm_medium string, utm_campaign string")
 
-def _same_grain(a: DataFrame, b: DataFrame) -> list:
-    return [a[c].eqNullSafe(b[c]) for c in GRAIN]
+#: Sums of the stored funnel: ``visits`` tells that a grain was visited, ``paid_sales`` that its revenue is known.
+MEASURES = ["visits", "visitors_count", "total_cost", "leads_count", "purchases_count", "revenue", "paid_sales"]
+SUMS = ", ".join(["visit_date date", *[f"{c} string" for c in UTM], *[f"{c} bigint" for c in MEASURES]])
 
 
-def merge_changed_grains(stored: DataFrame, fresh: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Upsert of ``fresh`` into ``stored`` by grain (NULL keys equal).
+def credit_batch(store: PartTables, clicks: DataFrame, leads: DataFrame,
+                 cfg: AttributionConfig = DEFAULT_CONFIG) -> tuple[DataFrame, DataFrame]:
+    """Adds paid clicks and lead rows, and credits the leads of their visitors again.
 
-    Returns (merged table, changed rows).  Changed rows are fresh rows that differ
-    from, or are missing in, the stored table.
+    Returns the attributed leads of the touched parts as they were and as they are now.
+    Rows without a visitor or a time can never be credited and are not kept.
     """
-    changed = fresh.select(*FUNNEL_COLUMNS).exceptAll(stored.select(*FUNNEL_COLUMNS))
-    present = fresh.select(*GRAIN)
-    keep = (stored.join(changed, on=_same_grain(stored, changed), how="left_anti")
-            .join(present, on=_same_grain(stored, present), how="left_semi"))
-    return keep.select(*FUNNEL_COLUMNS).unionByName(changed), changed
+    parts = store.state.setdefault("hash_parts", HASH_PARTS)
+    by_visitor, by_lead = by_hash("visitor_id", parts), by_hash("lead_id", parts)
+    clicks = clicks.where("visitor_id IS NOT NULL AND visit_date IS NOT NULL").select("visitor_id", "visit_date", *UTM)
+    leads = leads.where("visitor_id IS NOT NULL AND created_at IS NOT NULL").select(*schemas.LEAD_COLUMNS)
+    visitors = materialize(clicks.select("visitor_id").union(leads.select("visitor_id")).distinct())
+    touched = parts_of(visitors, by_visitor)
+    store.append("clicks", clicks, by_visitor)
+    store.append("leads", leads, by_visitor)
+
+    again = attr.credited_lead_rows(store.read("leads", schemas.LEADS, touched).join(visitors, "visitor_id", "left_semi"),
+                                    store.read("clicks", CLICKS, touched).join(visitors, "visitor_id", "left_semi"), cfg)
+    again = materialize(again.where("_click IS NOT NULL"))
+    touched = parts_of(again, by_lead)
+    others = store.read("credited", again.schema, touched).join(visitors, "visitor_id", "left_anti")
+    before = store.read("attributed", ATTRIBUTED, touched)
+    store.replace("credited", others.unionByName(again), by_lead, touched)
+    store.replace("attributed", attr.attributed_leads(store.read("credited", again.schema, touched)), by_lead, touched)
+    return before, store.read("attributed", ATTRIBUTED, touched)
+
+
+def _lead_sums(attributed: DataFrame, sign: int, cfg: AttributionConfig) -> DataFrame:
+    """Lead measures of each grain, to add (sign 1) or take away (-1)."""
+    sale = is_purchase(cfg=cfg)
+    return attributed.select(day("visit_date").alias("visit_date"), *UTM,
+                             (sign * F.col("lead_id").isNotNull().cast("long")).alias("leads_count"),
+                             (sign * sale.cast("long")).alias("purchases_count"),
+                             F.when(sale, sign * F.col("amount").cast("long")).alias("revenue"),
+                             (sign * (sale & F.col("amount").isNotNull()).cast("long")).alias("paid_sales"))
 
 
 class FunnelStore:
@@ -57,53 +85,47 @@ class FunnelStore:
 
     def __init__(self, spark: SparkSession, root: str, cfg: AttributionConfig = DEFAULT_CONFIG):
         self.spark = spark
-        self.root = root.rstrip("/")
+        self.root = root
         self.cfg = cfg
 
-    # -------------------------------------------------------------- manifest
-
-    def manifest(self) -> dict:
-        text = read_text(self.spark, f"{self.root}/{MANIFEST}")
-        return json.loads(text) if text else {"batches": {}, "funnel": None}
-
-    def _inputs(self, m: dict) -> MarketingTables:
-        tables = {}
-        for name, schema in INPUTS.items():
-            paths = [b[name] for b in m["batches"].values()]
-            tables[name] = (self.spark.read.schema(schema).parquet(*paths) if paths
-                            else self.spark.createDataFrame([], schema))
-        return MarketingTables(tables["sessions"], tables["leads"], tables[AD_FEEDS[0]], tables[AD_FEEDS[1]])
-
     def funnel(self) -> DataFrame:
-        """The stored funnel table (empty before the first batch)."""
-        v = self.manifest()["funnel"]
-        if v is None:
-            return self.spark.createDataFrame([], FUNNEL)
-        return self.spark.read.parquet(f"{self.root}/funnel/v={v}")
+        """The stored funnel (empty before the first batch): one row for each visited grain.
 
-    # -------------------------------------------------------------- update
+        Cost and leads of a grain with a NULL key are left out, as in the daily report.
+        """
+        whole = " AND ".join(f"{c} IS NOT NULL" for c in GRAIN)
+        sums = PartTables(self.spark, self.root).read("sums", SUMS).where("visits > 0")
+        return sums.selectExpr(
+            *GRAIN, "coalesce(visitors_count, 0) AS visitors_count", f"if({whole}, total_cost, NULL) AS total_cost",
+            f"if({whole}, coalesce(leads_count, 0), 0) AS leads_count",
+            f"if({whole}, coalesce(purchases_count, 0), 0) AS purchases_count",
+            f"if({whole} AND paid_sales > 0, revenue, NULL) AS revenue").select(*FUNNEL_COLUMNS)
 
     def apply_batch(self, batch_id: str, batch: MarketingTables) -> DataFrame:
-        """Appends one batch of the four inputs and merges the recomputed funnel.
-
-        Idempotent: a batch id already in the manifest is skipped.
-        """
-        m = self.manifest()
-        if batch_id in m["batches"]:
+        """Merges one batch of the four inputs; one that was applied before changes nothing."""
+        store = PartTables(self.spark, self.root)
+        if store.applied(batch_id):
             return self.funnel()
-        attempt = uuid.uuid4().hex[:12]
-        written = {}
-        for name, df in zip(INPUTS, (batch.sessions, batch.leads, batch.vk_ads, batch.ya_ads)):
-            path = f"{self.root}/input/{name}/batch={batch_id}-{attempt}"
-            df.select(*[f.name for f in INPUTS[name].fields]).write.mode("errorifexists").parquet(path)
-            written[name] = path
-        after = {"batches": {**m["batches"], batch_id: written}, "funnel": m["funnel"]}
-        fresh = daily_funnel(self._inputs(after), self.cfg)
-        merged, _ = merge_changed_grains(self.funnel(), fresh)
-        version = new_version(f"batch{batch_id}")
-        write_version(merged, f"{self.root}/funnel", version)
-        after["funnel"] = version
-        write_text_atomic(self.spark, f"{self.root}/{MANIFEST}", json.dumps(after))
+        paid = materialize(touches.paid_sessions(batch.sessions, self.cfg))
+        before, now = credit_batch(store, paid, batch.leads, self.cfg)
+        lead_sums = _lead_sums(before, -1, self.cfg).unionByName(_lead_sums(now, 1, self.cfg))
+
+        visits = paid.select(day("visit_date").alias("visit_date"), *UTM, "visitor_id").distinct()
+        new = materialize(visits.subtract(store.read("seen", SEEN, parts_of(visits, by_day()))))
+        store.append("seen", new, by_day())
+        visit_sums = new.select(*GRAIN, F.lit(1).cast("long").alias("visits"),
+                                F.col("visitor_id").isNotNull().cast("long").alias("visitors_count"))
+
+        def summed(rows: DataFrame) -> DataFrame:
+            return rows.groupBy(*GRAIN).agg(*[F.sum(c).alias(c) for c in MEASURES])
+
+        added = visit_sums.unionByName(metrics.daily_spend_by_grain(batch.ads), allowMissingColumns=True)
+        added = summed(added.unionByName(lead_sums, allowMissingColumns=True))
+        # Leads that stayed as they were add up to nothing; their days are left alone.
+        added = materialize(added.where(" OR ".join(f"coalesce({c}, 0) <> 0" for c in MEASURES) + " OR total_cost = 0"))
+        days = parts_of(added, by_day())
+        store.replace("sums", summed(store.read("sums", SUMS, days).unionByName(added)), by_day(), days)
+        store.commit(batch_id)
         return self.funnel()
 
 
@@ -111,8 +133,6 @@ def apply_batches(spark: SparkSession, root: str, batches: dict[str, MarketingTa
                   cfg: AttributionConfig = DEFAULT_CONFIG) -> DataFrame:
     """Applies batches in order of their ids and returns the stored funnel."""
     store = FunnelStore(spark, root, cfg)
-    out = store.funnel()
     for batch_id in sorted(batches):
-        out = store.apply_batch(batch_id, batches[batch_id])
-    return out
-
+        store.apply_batch(batch_id, batches[batch_id])
+    return store.funnel()

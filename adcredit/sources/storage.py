@@ -79,6 +79,12 @@ def read_text(spark: SparkSession, path: str) -> str | None:
         stream.close()
 
 
+def child_folders(spark: SparkSession, path: str) -> list[str]:
+    """Names of the folders directly in a folder."""
+    fs, p = _fs(spark, path)
+    return [status.getPath().getName() for status in fs.listStatus(p) if status.isDirectory()]
+
+
 def write_text_atomic(spark: SparkSession, path: str, text: str) -> None:
     """Replaces a small text file in one step: write a sibling file, then rename over it."""
     fs, p = _fs(spark, path)

@@ -2,42 +2,26 @@
 
 Sessions and leads arrive as file streams.  A click may arrive after the lead it
 should win (its visit happened earlier but was logged late), so attribution cannot
-be finalised when a lead arrives.  Each micro-batch therefore goes to
-``foreachBatch``, which keeps the state as versioned tables in a state folder:
-
-* the paid clicks and lead rows received so far, one folder per micro-batch;
-* every lead row with its current winning click;
-* the attributed leads (one per lead_id) derived from those rows.
-
-For a micro-batch only the visitors it touches are recomputed: their lead rows are
-attributed again (by the as-of join) against all their clicks received so far, so a
-late click revises earlier leads; other visitors' rows are carried over.  The new
-state is written as new versions and made live by one atomic manifest rename, and a
-batch id at or below the manifest's is skipped, so replays after a failure change
-nothing.
+be finalised when a lead arrives.  Each micro-batch therefore goes to ``foreachBatch``,
+which updates the stored attribution of :mod:`adcredit.plans.incremental`: only the
+visitors that the batch touches are credited again, so a late click revises earlier
+leads and other visitors' leads stay as they are.  A micro-batch that is replayed after a
+failure has the same id and changes nothing.
 """
 
 from __future__ import annotations
 
-import json
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adcredit import schemas
 from adcredit.config import AD_FEEDS, DEFAULT_CONFIG, AttributionConfig
-from adcredit.operators import attribution as attr
 from adcredit.operators import touches
-from adcredit.operators.asof import attach_last_click
-from adcredit.plans.incremental import FunnelStore
-from adcredit.sources.storage import read_text, write_text_atomic
+from adcredit.plans.incremental import ATTRIBUTED, FunnelStore, credit_batch
+from adcredit.sources.parts import PartTables
 from adcredit.sources.tables import MarketingTables
 from adcredit.streaming.jobs import read_stream, run_until_caught_up
 
-CLICK_COLUMNS = ["visitor_id", "visit_date", "utm_source", "utm_medium", "utm_campaign"]
-MANIFEST = "_MANIFEST.json"
-
 
 def tagged_events(sessions: DataFrame, leads: DataFrame, cfg: AttributionConfig = DEFAULT_CONFIG) -> DataFrame:
     """One stream of paid clicks (kind 'click') and lead rows (kind 'lead')."""
@@ -46,78 +30,24 @@ def tagged_events(sessions: DataFrame, leads: DataFrame, cfg: AttributionConfig
     return clicks.unionByName(lead_rows, allowMissingColumns=True)
 
 
-class AttributionState:
-    """State folder of the streaming attribution."""
-
-    def __init__(self, spark: SparkSession, root: str, cfg: AttributionConfig = DEFAULT_CONFIG):
-        self.spark = spark
-        self.root = root.rstrip("/")
-        self.cfg = cfg
-
-    def manifest(self) -> dict:
-        text = read_text(self.spark, f"{self.root}/{MANIFEST}")
-        return json.loads(text) if text else {"batch": -1, "clicks": [], "leads": [], "rows": None,
-                                               "attributed": None}
-
-    def attributed(self) -> DataFrame | None:
-        m = self.manifest()
-        return None if m["attributed"] is None else self.spark.read.parquet(m["attributed"])
-
-    def apply(self, batch: DataFrame, batch_id: int) -> None:
-        m = self.manifest()
-        if batch_id <= m["batch"]:
+def streaming_attributed_leads(spark: SparkSession, sessions_landing: str, leads_landing: str,
+                               state: str, checkpoint: str, cfg: AttributionConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Keeps the attributed leads current as session and lead files arrive."""
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        store = PartTables(spark, state)
+        if store.applied(str(batch_id)):
             return
-        tag = f"b{batch_id}-{uuid.uuid4().hex[:12]}"
-        clicks_path = f"{self.root}/clicks/{tag}"
-        leads_path = f"{self.root}/leads/{tag}"
-        batch.where(F.col("kind") == "click").select(*CLICK_COLUMNS).write.mode("errorifexists").parquet(clicks_path)
-        batch.where(F.col("kind") == "lead").select(*schemas.LEAD_COLUMNS).write.mode(
-            "errorifexists").parquet(leads_path)
-        new_clicks = self.spark.read.parquet(clicks_path)
-        new_leads = self.spark.read.parquet(leads_path)
-        click_paths = m["clicks"] + [clicks_path]
-        lead_paths = m["leads"] + [leads_path]
-
-        touched = (new_clicks.select("visitor_id").unionByName(new_leads.select("visitor_id"))
-                   .where(F.col("visitor_id").isNotNull()).distinct())
-        all_clicks = self.spark.read.parquet(*click_paths).select(*CLICK_COLUMNS)
-        all_leads = self.spark.read.parquet(*lead_paths).select(*schemas.LEAD_COLUMNS)
-        redone = attach_last_click(all_leads.join(touched, on="visitor_id", how="left_semi"),
-                                   all_clicks.join(touched, on="visitor_id", how="left_semi"), cfg=self.cfg)
-        unmatched_new = new_leads.where(F.col("visitor_id").isNull()).withColumn(
-            "_click", F.lit(None).cast(redone.schema["_click"].dataType))
-        rows = redone.select(*schemas.LEAD_COLUMNS, "_click").unionByName(unmatched_new)
-        if m["rows"] is not None:
-            kept = self.spark.read.parquet(m["rows"]).join(touched, on="visitor_id", how="left_anti")
-            rows = kept.select(*rows.columns).unionByName(rows)
-        rows_path = f"{self.root}/rows/{tag}"
-        rows.write.mode("errorifexists").parquet(rows_path)
-        attributed_path = f"{self.root}/attributed/{tag}"
-        attr.attributed_leads(self.spark.read.parquet(rows_path)).write.mode("errorifexists").parquet(
-            attributed_path)
-        write_text_atomic(self.spark, f"{self.root}/{MANIFEST}", json.dumps({
-            "batch": batch_id, "clicks": click_paths, "leads": lead_paths,
-            "rows": rows_path, "attributed": attributed_path}))
-
-    def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        # The micro-batch is read once per output; keep it while the batch is applied.
-        batch.persist()
+        batch.persist()  # clicks and leads are both cut from it
         try:
-            self.apply(batch, batch_id)
+            credit_batch(store, batch.where("kind = 'click'"), batch.where("kind = 'lead'"), cfg)
+            store.commit(str(batch_id))
         finally:
             batch.unpersist()
 
-
-def streaming_attributed_leads(spark: SparkSession, sessions_landing: str, leads_landing: str,
-                               state: str, checkpoint: str, cfg: AttributionConfig = DEFAULT_CONFIG) -> DataFrame:
-    """Keeps the attributed leads current as session and lead files arrive."""
     events = tagged_events(read_stream(spark, sessions_landing, schemas.SESSIONS),
                            read_stream(spark, leads_landing, schemas.LEADS), cfg)
-    store = AttributionState(spark, state, cfg)
-    run_until_caught_up(events.writeStream.foreachBatch(store).option("checkpointLocation", checkpoint))
-    return store.attributed().select(
-        "lead_id", "visitor_id", "created_at", "amount", "closing_reason", "status_id",
-        "visit_date", "utm_source", "utm_medium", "utm_campaign")
+    run_until_caught_up(events.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint))
+    return PartTables(spark, state).read("attributed", ATTRIBUTED)
 
 
 # ---------------------------------------------------------------- daily funnel
