@@ -23,12 +23,17 @@ class AttributionConfig:
     sort the join performs is one visitor's clicks and leads within one slice, so a
     shared proxy ID holding a large share of all traffic is still spread over many
     tasks.
+
+    hash_parts is how many parts a new incremental store deals visitors and leads into; it
+    keeps that number.  More parts let a small batch touch less, but each costs files, so
+    choose some hundred megabytes of clicks for each.
     """
 
     paid_mediums: tuple[str, ...] = PAID_MEDIUMS
     sale_reason: str = SALE_REASON
     sale_status: int = SALE_STATUS
     bucket_seconds: int = 86_400
+    hash_parts: int = 16
 
 
 DEFAULT_CONFIG = AttributionConfig()

@@ -30,9 +30,6 @@ from adcredit.sources.parts import PartTables, by_day, by_hash, parts_of
 from adcredit.sources.storage import materialize
 from adcredit.sources.tables import MarketingTables
 
-#: Parts of the tables that are dealt by visitor or lead; a store keeps the number it began with.
-HASH_PARTS = 64
-
 CLICKS = "visitor_id string, visit_date timestamp_ntz, utm_source string, utm_medium string, utm_campaign string"
 SEEN = "visit_date date, utm_source string, utm_medium string, utm_campaign string, visitor_id string"
 ATTRIBUTED = ("lead_id string, visitor_id string, created_at timestamp_ntz, amount int, closing_reason string, "
@@ -50,7 +47,7 @@ def credit_batch(store: PartTables, clicks: DataFrame, leads: DataFrame,
     Returns the attributed leads of the touched parts as they were and as they are now.
     Rows without a visitor or a time can never be credited and are not kept.
     """
-    parts = store.state.setdefault("hash_parts", HASH_PARTS)
+    parts = store.state.setdefault("hash_parts", cfg.hash_parts)
     by_visitor, by_lead = by_hash("visitor_id", parts), by_hash("lead_id", parts)
     clicks = clicks.where("visitor_id IS NOT NULL AND visit_date IS NOT NULL").select("visitor_id", "visit_date", *UTM)
     leads = leads.where("visitor_id IS NOT NULL AND created_at IS NOT NULL").select(*schemas.LEAD_COLUMNS)
