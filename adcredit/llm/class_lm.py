@@ -1,38 +1,43 @@
 """Language-model scoring with Brown's class-based bigrams.
 
-The most frequent words are assigned to classes by exchange clustering: each word in turn
-moves to the class that raises the likelihood of the corpus's bigrams most, until none
-moves.  A word's probability is then that of its class after the class before, times that
-of the word within its class.  All other words form one class, with smoothed counts, so
-words never seen have a probability too.
-
-Counts cover the whole training corpus.  They stay in a stored table by word; only words
-that make up at least one in ``HEAD_SHARE`` of all tokens are sent to the tasks, and there
-can't be more than ``HEAD_SHARE`` of those.  All rarer words find their counts by a join,
-in which no word is frequent enough to burden one task.
+Every word of the training texts has a class.  The most frequent words get theirs by exchange
+clustering: each word in turn moves to the class that raises the likelihood of the corpus's
+bigrams most, until none moves.  Each rarer word then joins the class that makes its
+occurrences most likely, by the classes of all its neighbours.  A word's probability is that
+of its class after the class before, times that of the word within its class, with one added
+to each count.  Words never seen count as one more word of the class with the most words.
+
+Counts and classes cover the whole training corpus.  They stay in a stored table by word; only
+words that make up at least one in ``HEAD_SHARE`` of all tokens are sent to the tasks, and there
+can't be more than ``HEAD_SHARE`` of those.  All rarer words find theirs by a join, in which no
+word is frequent enough to burden one task.
 """
 
 from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Iterable, Iterator
-from dataclasses import dataclass
-from zlib import crc32
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from adcredit.llm.text import in_fold, map_texts, read_table, utf8_groups
 from adcredit.sources.storage import materialize
 
 HEAD_SHARE = 1_000_000
+#: Words that the exchange starts with; all others join the classes it finds.
 CLUSTERED = 1000
+#: At most 126, as a class and the side it is on are stored in a byte.
 CLASSES = 48
-PASSES = 6
-#: Words that a counting task holds before it hands its counts on.
+#: Words, and neighbours of words, that a counting task holds before it hands its counts on.
 HELD_WORDS = 300_000
+HELD_NEIGHBOURS = 2_000_000
 
 
 def count_words(docs: DataFrame) -> DataFrame:
@@ -76,7 +81,7 @@ def count_bigrams(docs: DataFrame, place: dict[bytes, int]) -> np.ndarray:
     return pairs.reshape(size, size)
 
 
-def exchange_classes(bigrams: np.ndarray, classes: int = CLASSES, passes: int = PASSES) -> np.ndarray:
+def exchange_classes(bigrams: np.ndarray, classes: int) -> np.ndarray:
     """Class of each word by the exchange algorithm; the last two words stay classes of their own."""
     words = len(bigrams) - 2
     classes = max(1, min(classes, words))
@@ -85,7 +90,10 @@ def exchange_classes(bigrams: np.ndarray, classes: int = CLASSES, passes: int =
     member = np.eye(classes + 2)[of]
     counts = member.T @ bigrams @ member
     entropy = lambda x: x * np.log(np.maximum(x, 1))
-    for _ in range(passes):
+    # A gain above rounding errors: each move then raises the likelihood, so the moves come to an end.
+    least = 1e-9 + 1e-12 * entropy(bigrams.sum())
+    moved = 1
+    while moved:
         moved = 0
         for word in range(words):
             after = np.bincount(of, bigrams[word], classes + 2)
@@ -104,55 +112,190 @@ def exchange_classes(bigrams: np.ndarray, classes: int = CLASSES, passes: int =
             left, right = counts.sum(axis=1) + before, counts.sum(axis=0) + after
             gain = (rows.sum(axis=1) - rows.diagonal() + columns.sum(axis=0) - columns.diagonal() + both
                     - entropy(left + after.sum() + itself) + entropy(left) - entropy(right + before.sum() + itself) + entropy(right))[:classes]
-            best = int(gain.argmax()) if gain.max() > gain[old] + 1e-9 else old
+            best = int(gain.argmax()) if gain.max() > gain[old] + least else old
             of[word] = best
             counts[best] += after
             counts[:, best] += before
             counts[best, best] += itself
             moved += best != old
-        if not moved:
-            break
     return of
 
 
+def join_classes(docs: DataFrame, place: dict[bytes, int], of: np.ndarray, bigrams: np.ndarray) -> DataFrame:
+    """``word``, ``n`` and ``class`` of all words that are not in ``place``.
+
+    ``of`` has the classes of the words in ``place``, of all others and of the end of a text.
+    """
+    other, end, slots = len(place), len(place) + 1, int(of[-1]) + 1
+    member = np.eye(slots)[of]
+    pairs = member.T @ bigrams @ member + 0.1
+    classes = slots - 2
+    # How well each class explains one neighbour: first those before the word, then those after it.
+    fit = np.concatenate([np.log(pairs[:, :classes] / pairs.sum(axis=0)[:classes]),
+                          np.log(pairs[:classes] / pairs.sum(axis=1)[:classes, None]).T])
+
+    def neighbours(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        numbers: dict[bytes, int] = {}
+        keys = [np.empty(0, np.int64)]
+        held = 0
+
+        def rows() -> pa.RecordBatch:
+            found = np.sort(np.concatenate(keys))
+            ends = np.cumsum(np.append(0, np.bincount(found // (2 * slots), minlength=len(numbers)))).astype(np.int32)
+            packed = (found % (2 * slots)).astype(np.uint8)
+            return pa.RecordBatch.from_pydict({
+                "word": pa.array(numbers.keys(), pa.binary()),
+                "slots": pa.Array.from_buffers(pa.binary(), len(numbers), [None, pa.py_buffer(ends), pa.py_buffer(packed)])})
+
+        for batch in batches:
+            for _, texts in utf8_groups(batch):
+                for text in texts:
+                    words = text.lower().split()
+                    ids = np.array([end, *[place.get(w, other) for w in words], end])
+                    at, path = np.flatnonzero(ids == other), of[ids]
+                    first = 2 * slots * np.array([numbers.setdefault(words[i - 1], len(numbers)) for i in at.tolist()], np.int64)
+                    keys += [first + path[at - 1], first + slots + path[at + 1]]
+                    held += 2 * len(at)
+                    if len(numbers) > HELD_WORDS or held > HELD_NEIGHBOURS:
+                        yield rows()
+                        numbers.clear()
+                        keys[1:], held = [], 0
+        yield rows()
+
+    def best(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Adds up the sorted rows of each word; the last word of a batch may go on in the next."""
+        last, held = [], np.zeros((0, 2 * slots))
+
+        def made(words: list[bytes], near: np.ndarray) -> pa.RecordBatch:
+            # Each occurrence has one neighbour before it.
+            return pa.RecordBatch.from_pydict({
+                "word": pa.array(words, pa.binary()), "n": pa.array(near[:, :slots].sum(axis=1).astype(np.int64)),
+                "class": pa.array((near @ fit).argmax(axis=1).astype(np.int32))})
+
+        for batch in batches:
+            if not batch.num_rows:
+                continue
+            words, packed = batch.column(0), batch.column(1)
+            new = np.append(True, pc.not_equal(words.slice(1), words.slice(0, len(words) - 1)).to_numpy(zero_copy_only=False))
+            names = words.filter(pa.array(new)).to_pylist()
+            number = np.repeat(np.cumsum(new) - 1, pc.binary_length(packed).to_numpy())
+            key = 2 * slots * number + np.frombuffer(b"".join(packed.to_pylist()), np.uint8)
+            near = np.bincount(key, minlength=2 * slots * len(names)).reshape(-1, 2 * slots).astype(np.float64)
+            if last == names[:1]:
+                near[0] += held[0]
+            else:
+                yield made(last, held)
+            yield made(names[:-1], near[:-1])
+            last, held = names[-1:], near[-1:]
+        yield made(last, held)
+
+    return (docs.select("text").mapInArrow(neighbours, "word binary, slots binary")
+            .repartition("word").sortWithinPartitions("word").mapInArrow(best, "word binary, n long, class int"))
+
+
 @dataclass(frozen=True)
 class ClassModel:
-    """A trained model: the stored counts of all words, and tables for the frequent ones."""
+    """A trained model: the stored counts and classes of all words, and tables for the frequent ones."""
 
     counts: DataFrame
     tokens: int             # all training tokens, ends included
     kinds: int              # distinct ones
-    ends: int               # training texts
     place: dict[bytes, int]  # number of each frequent word
-    classes: np.ndarray     # class of each frequent word, then of all others and of the end
-    seen: np.ndarray        # count of each, 0 for all others
-    within: np.ndarray      # log10 of each one's probability within its class, without that of the others' count
+    classes: np.ndarray     # class of each frequent word, then of words never seen and of the end
+    seen: np.ndarray        # count of each, 0 for words never seen
+    sizes: np.ndarray       # tokens of each class, with one added for each of its words
     follows: np.ndarray     # log10 of a class's probability after another
 
 
-def train_classes(docs: DataFrame) -> ClassModel:
+def class_paths(docs: DataFrame, model: ClassModel) -> DataFrame:
+    """The classes of each distinct ``doc_id`` and text in order, with what its words' counts add up to.
+
+    ``path`` has a byte for each token and for the end that comes before the first.  The places in
+    it of rarer words are filled from ``rare``.  ``copies`` is the number of equal rows.
+    """
+    sent = docs.sparkSession.sparkContext.broadcast((model.place, model.classes.astype(np.uint8), model.seen))
+
+    def work(texts: list[bytes]) -> dict[str, pa.Array]:
+        place, classes, seen = sent.value
+        other, end = len(place), len(place) + 1
+        weight = np.log10(seen + 1)
+        made = []
+        for text in texts:
+            words = text.lower().split()
+            ids = np.array([end, *[place.get(w, other) for w in words], end])
+            at = np.flatnonzero(ids == other)
+            made.append((xxhash.xxh64_digest(text), classes[ids].tobytes(), int((seen[ids[1:]] > 0).sum()), float(weight[ids[1:]].sum()),
+                         [words[i - 1] for i in at.tolist()], at))
+        types = (pa.binary(), pa.binary(), pa.int64(), pa.float64(), pa.list_(pa.binary()), pa.list_(pa.int32()))
+        names = ("text_hash", "path", "n_known", "weight", "word", "at")
+        return {n: pa.array(c, t) for n, c, t in zip(names, zip(*made, strict=True), types, strict=True)}
+
+    found = map_texts(docs, work, "text_hash binary, path binary, n_known long, weight double, word array<binary>, at array<int>")
+    # One row for each rare word and one for the document, at place 0 and under a word that no text can have.
+    own = F.concat(F.lit(" ").cast("binary"), F.coalesce(F.col("doc_id").cast("string"), F.lit("")).cast("binary"), "text_hash")
+    places = F.arrays_zip(F.array_append("word", own).alias("word"), F.array_append("at", F.lit(0)).alias("at"))
+    of_document = lambda name: F.when(F.col("place.at") == 0, F.col(name)).alias(name)
+    rows = (found.withColumn("place", F.explode(places))
+            .select("doc_id", "text_hash", F.col("place.word").alias("word"), F.col("place.at").alias("at"),
+                    *map(of_document, ("path", "n_known", "weight"))))
+    rare = F.struct("at", F.coalesce("class", F.lit(int(model.classes[-2]))).alias("class"), F.coalesce("n", F.lit(0)).alias("n"))
+    return (rows.join(model.counts, "word", "left").groupBy("doc_id", "text_hash")
+            .agg(F.count("path").alias("copies"), F.max("path").alias("path"), F.max("n_known").alias("n_known"),
+                 F.max("weight").alias("weight"), F.collect_set(F.when(F.col("at") > 0, rare)).alias("rare")))
+
+
+def _filled(batch: pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Each row's whole path, and the counts of its rare words."""
+    rare = batch.column("rare")
+    at, of, n = (x.to_numpy(zero_copy_only=False) for x in rare.flatten().flatten())
+    ends = np.cumsum(np.append(0, pc.list_value_length(rare).to_numpy(zero_copy_only=False))).tolist()
+    for path, a, b in zip(batch.column("path").to_pylist(), ends[:-1], ends[1:], strict=True):
+        whole = np.frombuffer(path, np.uint8).astype(np.int64)
+        whole[at[a:b]] = of[a:b]
+        yield whole, n[a:b]
+
+
+def count_steps(paths: DataFrame, classes: int) -> np.ndarray:
+    """How often each class follows each."""
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        steps = np.zeros(classes * classes, np.int64)
+        for batch in batches:
+            for (path, _), copies in zip(_filled(batch), batch.column("copies").to_pylist(), strict=True):
+                steps += copies * np.bincount(path[:-1] * classes + path[1:], minlength=classes * classes)
+        found = np.flatnonzero(steps)
+        yield pa.RecordBatch.from_pydict({"step": pa.array(found, pa.int64()), "n": pa.array(steps[found])})
+
+    steps = np.zeros(classes * classes)
+    rows = paths.select("path", "rare", "copies").mapInArrow(run, "step long, n long").groupBy("step").agg(F.sum("n").alias("n")).toArrow()
+    steps[rows["step"].to_numpy()] = rows["n"].to_numpy()
+    return steps.reshape(classes, classes)
+
+
+def train_classes(docs: DataFrame, classes: int = CLASSES) -> ClassModel:
     """Learns from all texts of ``docs``; a null text is an empty one, which is only its end."""
-    counts = materialize(count_words(docs))
     ends = docs.count()
-    total, kinds = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    head = counts.where(F.col("n") * HEAD_SHARE >= total + ends).toArrow().to_pydict()
-    order = sorted(zip(head["n"], head["word"], strict=True), key=lambda x: (-x[0], x[1]))
-    place = {word: i for i, (_, word) in enumerate(order)}
-    clustered = min(CLUSTERED, len(order))
-    bigrams = count_bigrams(docs, {word: i for word, i in place.items() if i < clustered})
-    of = exchange_classes(bigrams)
-
-    member = np.eye(of[-1] + 1)[of]
-    pairs = member.T @ bigrams @ member + 0.1
-    follows = np.log10(pairs / pairs.sum(axis=1, keepdims=True))
-    seen = np.array([*[n for n, _ in order], 0, ends], np.float64)
-    classes = np.concatenate([of[:clustered], np.full(len(order) - clustered + 1, of[-2]), of[-1:]])
-    in_class = np.bincount(classes, seen, of[-1] + 1)
-    others = total - seen[:clustered].sum() + kinds - clustered + 1
-    within = np.log10(np.maximum(seen, 1) / np.maximum(in_class[classes], 1))
-    within[clustered:-1] = np.log10((seen[clustered:-1] + 1) / others)
-    within[-1] = 0
-    return ClassModel(counts, total + ends, kinds + bool(ends), ends, place, classes, seen, within, follows)
+    first = count_words(docs).orderBy(F.desc("n"), "word").limit(CLUSTERED).toArrow().to_pydict()
+    place = {word: i for i, word in enumerate(first["word"])}
+    bigrams = count_bigrams(docs, place)
+    of = exchange_classes(bigrams, classes)
+    end = int(of[-2])  # no word is left in the class of all others
+
+    start = docs.sparkSession.createDataFrame(
+        [(bytearray(w), n, int(c)) for w, n, c in zip(first["word"], first["n"], of, strict=False)], "word binary, n long, class int")
+    counts = materialize(join_classes(docs, place, of, bigrams).union(start))
+    words, kinds = np.zeros(end + 1), np.zeros(end + 1)
+    for row in counts.groupBy("class").agg(F.sum("n").alias("n"), F.count("*").alias("kinds")).collect():
+        words[row["class"]], kinds[row["class"]] = row["n"], row["kinds"]
+    total, never = int(words.sum()) + ends, int(kinds[:end].argmax())
+    sizes = words + kinds
+    sizes[never] += 1
+    sizes[end] = ends + 1
+
+    head = counts.where(F.col("n") * HEAD_SHARE >= total).toArrow().to_pydict()
+    model = ClassModel(counts, total, int(kinds.sum()) + bool(ends), {word: i for i, word in enumerate(head["word"])},
+                       np.array([*head["class"], never, end]), np.array([*head["n"], 0, ends], np.float64), sizes, np.zeros((end + 1, end + 1)))
+    steps = count_steps(class_paths(docs, model), end + 1) + 0.1
+    return replace(model, follows=np.log10(steps / steps.sum(axis=1, keepdims=True)))
 
 
 def score_texts(docs: DataFrame, model: ClassModel) -> DataFrame:
@@ -162,43 +305,28 @@ def score_texts(docs: DataFrame, model: ClassModel) -> DataFrame:
     each count, to compare with.  ``n_known`` tokens occur in the training texts.  A null text
     counts as empty, and an empty one is only its end.  Repeated rows each have a result.
     """
-    sent = docs.sparkSession.sparkContext.broadcast((model.place, model.classes, model.seen, model.within, model.follows))
+    step = model.follows - np.log10(np.maximum(model.sizes, 1))
+    each = float(np.log10(model.tokens + model.kinds + 1))
+    paths = class_paths(docs, model).withColumn("train_tokens", F.lit(model.tokens).cast("long"))
+    names = ("doc_id", "n_tokens", "n_known", "train_tokens", "base_score", "score")
 
-    def work(texts: list[bytes]) -> dict[str, pa.Array]:
-        place, classes, seen, within, follows = sent.value
-        other, end = len(place), len(place) + 1
-        weight = np.log10(seen + 1)
-        made = []
-        for text in texts:
-            words = text.lower().split()
-            ids = np.array([end, *[place.get(w, other) for w in words], end])
-            path, ids = classes[ids], ids[1:]
-            made.append((crc32(text), len(ids), int((seen[ids] > 0).sum()), float(weight[ids].sum()),
-                         float(follows[path[:-1], path[1:]].sum() + within[ids].sum()),
-                         [words[i] for i in np.flatnonzero(ids == other)]))
-        columns = zip(*made, strict=True)
-        types = (pa.int64(), pa.int64(), pa.int64(), pa.float64(), pa.float64(), pa.list_(pa.binary()))
-        names = ("text_crc", "n_tokens", "n_known", "base", "score", "rare")
-        return {n: pa.array(c, t) for n, c, t in zip(names, columns, types, strict=True)}
-
-    scored = map_texts(docs, work, "text_crc long, n_tokens long, n_known long, base double, score double, rare array<binary>")
-    # One row for each rare word and one for the document, under a word that no text can have.
-    own = F.concat(F.lit(" "), F.coalesce(F.col("doc_id").cast("string"), F.lit(""))).cast("binary")
-    is_own = F.col("word") == own
-    of_document = lambda name: F.when(is_own, F.col(name)).alias(name)
-    rows = (scored.withColumn("word", F.explode(F.array_append("rare", own)))
-            .select("doc_id", "text_crc", "word", *map(of_document, ("n_tokens", "n_known", "base", "score"))))
-    found = rows.join(model.counts, "word", "left")
-    sums = found.groupBy("doc_id", "text_crc").agg(
-        F.count("n_tokens").alias("copies"), F.sum("n_tokens").alias("n_tokens"), F.sum("n_known").alias("n_known"),
-        F.count("n").alias("rare_known"), F.sum("base").alias("base"), F.sum("score").alias("score"),
-        F.sum(F.log10(F.coalesce("n", F.lit(0)) + 1)).alias("rare"))
-    each = lambda total: F.expr(f"({total}) div copies")
-    return (sums.withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies").cast("int"))))
-            .select("doc_id", each("n_tokens").alias("n_tokens"), each("n_known + rare_known").alias("n_known"),
-                    F.lit(model.tokens).cast("long").alias("train_tokens"),
-                    ((F.col("base") + F.col("rare") - F.col("n_tokens") * float(np.log10(model.tokens + model.kinds + 1))) / F.col("copies")).alias("base_score"),
-                    ((F.col("score") + F.col("rare")) / F.col("copies")).alias("score")))
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            made = []
+            known, weights = batch.column("n_known").to_pylist(), batch.column("weight").to_pylist()
+            for (path, n), n_known, weight in zip(_filled(batch), known, weights, strict=True):
+                weight += float(np.log10(n + 1).sum())
+                tokens = len(path) - 1
+                made.append((tokens, n_known + int((n > 0).sum()), weight - tokens * each, weight + float(step[path[:-1], path[1:]].sum())))
+            n_tokens, n_known, base, score = zip(*made, strict=True) if made else ((),) * 4
+            columns = [batch.column("doc_id"), pa.array(n_tokens, pa.int64()), pa.array(n_known, pa.int64()), batch.column("train_tokens"),
+                       pa.array(base, pa.float64()), pa.array(score, pa.float64()), batch.column("copies")]
+            yield pa.RecordBatch.from_arrays(columns, names=[*names, "copies"])
+
+    schema = StructType([docs.schema["doc_id"], *StructType.fromDDL(
+        "n_tokens long, n_known long, train_tokens long, base_score double, score double, copies long").fields])
+    return (paths.mapInArrow(run, schema)
+            .withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies").cast("int")))).select(*names))
 
 
 def score_held_out(docs: DataFrame, held_out: Column) -> DataFrame:

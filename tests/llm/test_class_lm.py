@@ -68,6 +68,26 @@ def test_exchange_finds_planted_classes():
     assert len(set(of[:10])) == 1 and len(set(of[10:20])) == 1 and of[0] != of[10]
 
 
+def test_words_outside_the_exchange_join_the_class_of_their_kind(spark, monkeypatch):
+    """Made-up words of two kinds that alternate; only the most frequent ones are clustered first."""
+    monkeypatch.setattr(class_lm, "CLUSTERED", 8)
+    monkeypatch.setattr(class_lm, "HEAD_SHARE", 50)
+    rng = random.Random(3)
+    pick = lambda kind: f"{kind}{min(rng.randrange(40), rng.randrange(40), rng.randrange(40))}"
+    texts = [" ".join(f"{pick('a')} {pick('b')}" for _ in range(40)) for _ in range(60)]
+    docs = spark.createDataFrame([(i, t, None) for i, t in enumerate(texts)], SCHEMA)
+    model = train_classes(docs, classes=2)
+    words = {r.word.decode(): (r.n, r["class"]) for r in model.counts.collect()}
+    assert {w: n for w, (n, _) in words.items()} == Counter(" ".join(texts).split())
+    kinds = {kind: Counter() for kind in "ab"}
+    for word, (n, of) in words.items():
+        kinds[word[0]][of] += n
+    (a, in_a), (b, in_b) = (kinds[k].most_common(1)[0] for k in "ab")
+    assert a != b and min(in_a / kinds["a"].total(), in_b / kinds["b"].total()) > 0.95
+    # Rare words have the right neighbours too: a class hardly ever follows itself.
+    assert 10 ** model.follows[a, a] < 0.05 and 10 ** model.follows[b, b] < 0.05
+
+
 def test_classes_beat_single_words_on_held_out_texts(spark, data_dir):
     rows = language_model_report(spark, f"{data_dir}/sf0.01").where("held_out").collect()
     assert len(rows) > 100
