@@ -5,8 +5,7 @@ each segment is encoded by an agenda: all adjacent pairs of symbols that form a
 in order of score, the best is merged, and the pairs it makes join the agenda.  A worker
 remembers the segments it has met, so frequent words are encoded once.
 
-In every group of texts one is also encoded by the sentencepiece library, and a difference
-ends the job: a vocabulary with features not covered here cannot give wrong ids unnoticed.
+Every text is also encoded by the sentencepiece library, and a difference ends the job: a vocabulary with features not covered here cannot give wrong ids unnoticed.
 """
 
 from __future__ import annotations
@@ -126,7 +125,8 @@ def encode_pieces(docs: DataFrame, model: str) -> DataFrame:
         codec = codec_of(model)
         strings = [t.decode() for t in texts]
         packed = [codec.encode(t) for t in strings]
-        if np.frombuffer(packed[0], np.int32).tolist() != codec.library.encode(strings[0]):
+        checked = codec.library.encode(strings, num_threads=1)
+        if any(np.array(theirs, np.int32).tobytes() != own for theirs, own in zip(checked, packed, strict=True)):
             raise ValueError(f"{model}: the library encodes a text differently")
         ids = np.frombuffer(b"".join(packed), np.int32)
         ends = np.cumsum([0, *(len(p) // 4 for p in packed)]).astype(np.int32)

@@ -9,6 +9,7 @@ import random
 import pytest
 from sentencepiece import SentencePieceProcessor
 
+from adcredit.llm import pieces
 from adcredit.llm.pieces import codec_of, encode_pieces, piece_digests, piece_report
 from adcredit.llm.text import read_table
 
@@ -53,6 +54,21 @@ def test_frame_and_odd_rows(spark, library):
     assert encode_pieces(docs.limit(0), MODEL).count() == 0
 
 
+def test_a_difference_in_any_text_ends_the_job(monkeypatch):
+    """The codec is made to go wrong on one word, which only the last text holds."""
+    def work_of(docs, work, schema):
+        return work
+
+    monkeypatch.setattr(pieces, "map_texts", work_of)
+    codec = pieces.PieceCodec(MODEL)
+    monkeypatch.setattr(pieces, "codec_of", lambda model: codec)
+    codec.segments["wrong"] = codec.segments["right"]
+    work = encode_pieces(None, MODEL)
+    assert len(work([b"a text", b"another"])["ids"]) == 2
+    with pytest.raises(ValueError, match="differently"):
+        work([b"a text", b"another", b"a wrong one"])
+
+
 def test_whole_table(spark, data_dir, library):
     counts = {r.doc_id: r.n_tokens for r in piece_report(spark, f"{data_dir}/sf0.001").collect()}
     texts = read_table(spark, f"{data_dir}/sf0.001", "documents").collect()
