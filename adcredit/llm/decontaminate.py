@@ -107,12 +107,10 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, window: int = WIND
         return (rows.select(*key, F.size(words_of(F.col("text"))).cast("long").alias("n_words")).distinct()
                 .select("*", F.lit(0).cast("long").alias("n_hit"), F.lit(0).cast("long").alias("n_items"), F.array().cast("array<string>").alias("items")))
 
-    # Here both sides lower-case all letters, not A-Z alone: that is faster, and can only
-    # add documents to read again.
     fingerprints = F.concat(*[F.col(f"span_{span}") for span in spans])
-    wanted = materialize(_fingerprinted(items.select(words_of(F.lower("text")).alias("words")), spans)
+    wanted = materialize(_fingerprinted(items.select("words"), spans)
                          .select(F.explode(fingerprints).alias("fp")).distinct())
-    found = (_fingerprinted(rows.select(*key, words_of(F.lower("text")).alias("words")), spans)
+    found = (_fingerprinted(rows.select(*key, words_of(ascii_lower(F.col("text"))).alias("words")), spans)
              .select(*key, F.size("words").alias("n_words"), F.explode_outer(fingerprints).alias("fp"))
              .join(_small(wanted.withColumn("known", F.lit(True))), "fp", "left")
              .groupBy(*key).agg(F.max("n_words").cast("long").alias("n_words"), F.max("known").alias("known")))
