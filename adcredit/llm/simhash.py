@@ -171,41 +171,54 @@ def connected_components(links: DataFrame) -> DataFrame:
         state = now
 
 
-def near_duplicates(docs: DataFrame, shingle: int = SHINGLE_WORDS, radius: int = MAX_BITS) -> DataFrame:
-    """``doc_id``, ``fingerprint`` (16 hex digits) and ``component_id`` of each document.
-
-    Documents are linked if their fingerprints differ in at most ``radius`` bits, and
-    ``component_id`` is the smallest ``doc_id`` reachable over links.  A null text counts
-    as empty; empty texts have fingerprint 0 and are linked like any other.  Repeated rows
-    stay, and rows with a null ``doc_id`` take part but never name a component.
-    """
+def _grouped(docs: DataFrame, shingle: int, radius: int) -> DataFrame:
+    """``doc_id``, ``text_hash``, ``fp``, ``root`` (one for each group) and ``component_id`` of each row."""
     def work(texts: list[bytes]) -> dict[str, pa.Array]:
         return {"fp": pa.array([fingerprint(t, shingle) for t in texts], pa.int64())}
 
-    hashed = materialize(map_texts(docs, work, "fp bigint"))
+    rows = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), "text")
+    hashed = materialize(map_texts(rows, work, "fp bigint", keep=("doc_id", "text_hash")))
     distinct = materialize(hashed.groupBy("fp").agg(F.min("doc_id").alias("doc")))
     roots = connected_components(link_fingerprints(distinct.select("fp"), radius))
     with_root = (distinct.join(roots, distinct.fp == roots.node, "left")
                  .select("fp", "doc", F.coalesce("root", "fp").alias("root")))
     names = with_root.groupBy("root").agg(F.min("doc").alias("component_id"))
-    return (hashed.join(with_root.join(names, "root").select("fp", "component_id"), "fp")
+    return (hashed.join(with_root.join(names, "root").select("fp", "root", "component_id"), "fp")
+            .select("doc_id", "text_hash", "fp", "root", "component_id"))
+
+
+def near_duplicates(docs: DataFrame, shingle: int = SHINGLE_WORDS, radius: int = MAX_BITS) -> DataFrame:
+    """``doc_id``, ``fingerprint`` (16 hex digits) and ``component_id`` of each document.
+
+    Documents are linked if their fingerprints differ in at most ``radius`` bits, and
+    ``component_id`` is the smallest ``doc_id`` reachable over links.  A null text counts
+    as empty; empty texts have fingerprint 0 and are linked like any other.  Repeated rows
+    stay, and rows with a null ``doc_id`` take part but never name a component.
+    """
+    return (_grouped(docs, shingle, radius)
             .select("doc_id", F.lower(F.lpad(F.hex("fp"), 16, "0")).alias("fingerprint"), "component_id"))
 
 
 def drop_near_duplicates(docs: DataFrame, shingle: int = SHINGLE_WORDS, radius: int = MAX_BITS) -> DataFrame:
     """The document with the smallest ``doc_id`` of each group of near-duplicates.
 
-    Of rows that repeat that ``doc_id`` one stays.  A group without any ``doc_id`` stays whole,
-    since none of its rows can be named.
+    Of a group's rows that repeat that ``doc_id`` one stays.  A group without any ``doc_id``
+    stays whole, since none of its rows can be named.  Rows are told apart by ``doc_id`` and
+    text, so texts that share an id, or have none, are judged each by its own group.
     """
-    found = materialize(near_duplicates(docs, shingle, radius))
-    drop = found.where("doc_id <> component_id or (doc_id is null and component_id is not null)").select("doc_id").distinct()
-    kept = docs.join(drop, docs.doc_id.eqNullSafe(drop.doc_id), "left_anti")
-    repeated = found.where("doc_id = component_id").groupBy("doc_id").count().where("count > 1").select("doc_id")
-    if repeated.isEmpty():
+    found = materialize(_grouped(docs, shingle, radius)
+                        .select(F.col("doc_id").alias("found_id"), F.col("text_hash").alias("found_hash"),
+                                F.col("root").alias("found_root"), "component_id"))
+    same = F.expr("doc_id <=> found_id and xxhash64(text) = found_hash")
+    drop = found.where("component_id is not null and not found_id <=> component_id").select("found_id", "found_hash").distinct()
+    kept = docs.join(drop, same, "left_anti")
+    named = found.where("found_id = component_id")
+    several = named.groupBy("found_root").count().where("count > 1").select("found_root")
+    if several.isEmpty():
         return kept
-    return (kept.join(repeated, "doc_id", "left_anti")
-            .unionByName(kept.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id"])))
+    repeated = materialize(named.join(several, "found_root").select("found_id", "found_hash", "found_root").distinct())
+    return (kept.join(repeated, same, "left_anti")
+            .unionByName(kept.join(repeated, same).dropDuplicates(["found_root"]).select(*docs.columns)))
 
 
 def near_duplicate_report(spark: SparkSession, folder: str) -> DataFrame:

@@ -43,3 +43,13 @@ def test_one_document_of_each_group_stays(spark):
     rows = [(3, WORDS, 1), (1, WORDS, 2), (1, WORDS, 2), (2, "another text altogether", 3), (None, WORDS, 4)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, fp long")
     assert sorted(map(tuple, corpus_pipeline.keep_one_of_each_group(spark, docs, "").collect())) == [(1, WORDS, 2), (2, "another text altogether", 3)]
+
+
+def test_rows_that_share_an_id_or_have_none_are_judged_by_their_own_text(spark):
+    """Texts and ids are made up: a copy without an id beside a unique text, and ids with several texts."""
+    other, third = "quite another text of its own", "some third text that nobody copied"
+    rows = [(1, WORDS, 1), (None, WORDS, 2), (None, "a unique text without an id", 3), (None, None, 4),
+            (2, WORDS, 5), (2, other, 6), (3, other, 7), (2, third, 8), (2, third, 9)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, fp long")
+    kept = corpus_pipeline.keep_one_of_each_group(spark, docs, "").collect()
+    assert {r.fp for r in kept} - {8, 9} == {1, 3, 4, 6} and len(kept) == 5
