@@ -9,8 +9,10 @@ to each count.  Words never seen count as one more word of the class with the mo
 
 Counts and classes cover the whole training corpus.  They stay in a stored table by word; only
 words that make up at least one in ``HEAD_SHARE`` of all tokens are sent to the tasks, and there
-can't be more than ``HEAD_SHARE`` of those.  All rarer words find theirs by a join, in which no
-word is frequent enough to burden one task.
+can't be more than ``HEAD_SHARE`` of those.  All rarer words find theirs by a join.  A word that is
+frequent only in texts that weren't learned from is among them; adaptive execution splits its rows.
+
+The words that the exchange moves and their classes grow with the corpus, by :func:`exchange_size`.
 """
 
 from __future__ import annotations
@@ -31,13 +33,45 @@ from adcredit.llm.text import in_fold, map_texts, read_table, utf8_groups
 from adcredit.sources.storage import materialize
 
 HEAD_SHARE = 1_000_000
-#: Words that the exchange starts with; all others join the classes it finds.
-CLUSTERED = 1000
-#: At most 126, as a class and the side it is on are stored in a byte.
-CLASSES = 48
 #: Words, and neighbours of words, that a counting task holds before it hands its counts on.
 HELD_WORDS = 300_000
 HELD_NEIGHBOURS = 2_000_000
+HELD_PAIRS = 4_000_000
+
+
+def exchange_size(chars: int) -> tuple[int, int]:
+    """How many words the exchange moves for a corpus of so many characters, and between how many classes.
+
+    1,000 words and 47 classes for 0.1 GB, 5,600 and 112 for 0.1 TB, 32,000 and 268 for 100 TB.
+    """
+    words = max(1, int(10 * chars ** 0.25))
+    return words, int(1.5 * words ** 0.5)
+
+
+def _numbers_to(largest: int) -> np.dtype:
+    """The smallest type for whole numbers up to ``largest``."""
+    return np.min_scalar_type(largest)
+
+
+def _add_up(keys: np.ndarray, n: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct keys in order, with the sum of what each has in ``n``."""
+    distinct, place = np.unique(keys, return_inverse=True)
+    return distinct, np.bincount(place, n, len(distinct)).astype(np.int64)
+
+
+@dataclass(frozen=True)
+class Bigrams:
+    """How often words follow each other: ``n`` times ``second`` after ``first``, in order of ``first``."""
+
+    words: int
+    first: np.ndarray
+    second: np.ndarray
+    n: np.ndarray
+
+    def between(self, of: np.ndarray) -> np.ndarray:
+        """The same counts for classes, given that of each word."""
+        classes = int(of.max()) + 1
+        return np.bincount(of[self.first] * classes + of[self.second], self.n, classes * classes).reshape(classes, classes)
 
 
 def count_words(docs: DataFrame) -> DataFrame:
@@ -57,8 +91,8 @@ def count_words(docs: DataFrame) -> DataFrame:
     return docs.select("text").mapInArrow(run, "word binary, n long").groupBy("word").agg(F.sum("n").alias("n"))
 
 
-def count_bigrams(docs: DataFrame, place: dict[bytes, int]) -> np.ndarray:
-    """How often each clustered word follows each, over all texts.
+def count_bigrams(docs: DataFrame, place: dict[bytes, int]) -> Bigrams:
+    """Bigrams of all texts.
 
     ``place`` numbers the clustered words; then come the class of all other words and the
     end of a text, which also comes before its first word.
@@ -66,39 +100,47 @@ def count_bigrams(docs: DataFrame, place: dict[bytes, int]) -> np.ndarray:
     size, other, end = len(place) + 2, len(place), len(place) + 1
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pairs = np.zeros(size * size, np.int64)
+        held = np.empty(0, np.int64), np.empty(0, np.int64)
+        rows = lambda: pa.RecordBatch.from_arrays([pa.array(x, pa.int64()) for x in held], names=["pair", "n"])
         for batch in batches:
             for _, texts in utf8_groups(batch):
+                pairs = [held[0]]
                 for text in texts:
                     ids = np.array([end, *[place.get(w, other) for w in text.lower().split()], end])
-                    np.add.at(pairs, ids[:-1] * size + ids[1:], 1)
-        found = np.flatnonzero(pairs)
-        yield pa.RecordBatch.from_pydict({"pair": pa.array(found, pa.int64()), "n": pa.array(pairs[found])})
+                    pairs.append(ids[:-1] * size + ids[1:])
+                keys = np.concatenate(pairs)
+                held = _add_up(keys, np.concatenate([held[1], np.ones(len(keys) - len(held[0]), np.int64)]))
+                if len(held[0]) > HELD_PAIRS:
+                    yield rows()
+                    held = np.empty(0, np.int64), np.empty(0, np.int64)
+        yield rows()
 
-    pairs = np.zeros(size * size)
     rows = docs.select("text").mapInArrow(run, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n")).toArrow()
-    pairs[rows["pair"].to_numpy()] = rows["n"].to_numpy()
-    return pairs.reshape(size, size)
+    pairs, n = _add_up(rows["pair"].to_numpy(), rows["n"].to_numpy())
+    return Bigrams(size, pairs // size, pairs % size, n.astype(np.float64))
 
 
-def exchange_classes(bigrams: np.ndarray, classes: int) -> np.ndarray:
+def exchange_classes(bigrams: Bigrams, classes: int) -> np.ndarray:
     """Class of each word by the exchange algorithm; the last two words stay classes of their own."""
-    words = len(bigrams) - 2
+    words = bigrams.words - 2
     classes = max(1, min(classes, words))
     # The most frequent words begin with a class each, and all others share the last.
     of = np.append(np.minimum(np.arange(words), classes - 1), [classes, classes + 1])
-    member = np.eye(classes + 2)[of]
-    counts = member.T @ bigrams @ member
+    counts = bigrams.between(of)
+    by_second = np.argsort(bigrams.second, kind="stable")
+    ends = [np.searchsorted(x, np.arange(words + 1)).tolist() for x in (bigrams.first, bigrams.second[by_second])]
     entropy = lambda x: x * np.log(np.maximum(x, 1))
     # A gain above rounding errors: each move then raises the likelihood, so the moves come to an end.
-    least = 1e-9 + 1e-12 * entropy(bigrams.sum())
+    least = 1e-9 + 1e-12 * entropy(bigrams.n.sum())
     moved = 1
     while moved:
         moved = 0
         for word in range(words):
-            after = np.bincount(of, bigrams[word], classes + 2)
-            before = np.bincount(of, bigrams[:, word], classes + 2)
-            itself, old = bigrams[word, word], of[word]
+            next_ones, last_ones = slice(*ends[0][word:word + 2]), by_second[slice(*ends[1][word:word + 2])]
+            followers, n = bigrams.second[next_ones], bigrams.n[next_ones]
+            after = np.bincount(of[followers], n, classes + 2)
+            before = np.bincount(of[bigrams.first[last_ones]], bigrams.n[last_ones], classes + 2)
+            itself, old = n[followers == word].sum(), of[word]
             after[old] -= itself
             before[old] -= itself
             counts[old] -= after
@@ -121,15 +163,14 @@ def exchange_classes(bigrams: np.ndarray, classes: int) -> np.ndarray:
     return of
 
 
-def join_classes(docs: DataFrame, place: dict[bytes, int], of: np.ndarray, bigrams: np.ndarray) -> DataFrame:
+def join_classes(docs: DataFrame, place: dict[bytes, int], of: np.ndarray, bigrams: Bigrams) -> DataFrame:
     """``word``, ``n`` and ``class`` of all words that are not in ``place``.
 
     ``of`` has the classes of the words in ``place``, of all others and of the end of a text.
     """
     other, end, slots = len(place), len(place) + 1, int(of[-1]) + 1
-    member = np.eye(slots)[of]
-    pairs = member.T @ bigrams @ member + 0.1
-    classes = slots - 2
+    pairs = bigrams.between(of) + 0.1
+    classes, number = slots - 2, _numbers_to(2 * slots - 1)
     # How well each class explains one neighbour: first those before the word, then those after it.
     fit = np.concatenate([np.log(pairs[:, :classes] / pairs.sum(axis=0)[:classes]),
                           np.log(pairs[:classes] / pairs.sum(axis=1)[:classes, None]).T])
@@ -141,11 +182,11 @@ def join_classes(docs: DataFrame, place: dict[bytes, int], of: np.ndarray, bigra
 
         def rows() -> pa.RecordBatch:
             found = np.sort(np.concatenate(keys))
-            ends = np.cumsum(np.append(0, np.bincount(found // (2 * slots), minlength=len(numbers)))).astype(np.int32)
-            packed = (found % (2 * slots)).astype(np.uint8)
+            ends = number.itemsize * np.cumsum(np.append(0, np.bincount(found // (2 * slots), minlength=len(numbers))))
+            packed = (found % (2 * slots)).astype(number)
             return pa.RecordBatch.from_pydict({
                 "word": pa.array(numbers.keys(), pa.binary()),
-                "slots": pa.Array.from_buffers(pa.binary(), len(numbers), [None, pa.py_buffer(ends), pa.py_buffer(packed)])})
+                "slots": pa.Array.from_buffers(pa.binary(), len(numbers), [None, pa.py_buffer(ends.astype(np.int32)), pa.py_buffer(packed)])})
 
         for batch in batches:
             for _, texts in utf8_groups(batch):
@@ -178,8 +219,8 @@ def join_classes(docs: DataFrame, place: dict[bytes, int], of: np.ndarray, bigra
             words, packed = batch.column(0), batch.column(1)
             new = np.append(True, pc.not_equal(words.slice(1), words.slice(0, len(words) - 1)).to_numpy(zero_copy_only=False))
             names = words.filter(pa.array(new)).to_pylist()
-            number = np.repeat(np.cumsum(new) - 1, pc.binary_length(packed).to_numpy())
-            key = 2 * slots * number + np.frombuffer(b"".join(packed.to_pylist()), np.uint8)
+            which = np.repeat(np.cumsum(new) - 1, pc.binary_length(packed).to_numpy() // number.itemsize)
+            key = 2 * slots * which + np.frombuffer(b"".join(packed.to_pylist()), number)
             near = np.bincount(key, minlength=2 * slots * len(names)).reshape(-1, 2 * slots).astype(np.float64)
             if last == names[:1]:
                 near[0] += held[0]
@@ -207,13 +248,19 @@ class ClassModel:
     follows: np.ndarray     # log10 of a class's probability after another
 
 
-def class_paths(docs: DataFrame, model: ClassModel) -> DataFrame:
-    """The classes of each distinct ``doc_id`` and text in order, with what its words' counts add up to.
+def _path_type(model: ClassModel) -> np.dtype:
+    return _numbers_to(int(model.classes.max()))
 
-    ``path`` has a byte for each token and for the end that comes before the first.  The places in
-    it of rarer words are filled from ``rare``.  ``copies`` is the number of equal rows.
+
+def class_paths(docs: DataFrame, model: ClassModel, keep: tuple[str, ...] = ("doc_id",)) -> DataFrame:
+    """The classes of each text's tokens in order, with what its words' counts add up to.
+
+    Rows that are equal in ``keep`` and text are one, and ``copies`` is their number.  ``path`` has a
+    number for each token and for the end that comes before the first; ``n_known`` tokens occur in
+    the training texts, and ``weight`` is the sum of their counts' log10, with one added to each.
     """
-    sent = docs.sparkSession.sparkContext.broadcast((model.place, model.classes.astype(np.uint8), model.seen))
+    classes = model.classes.astype(_path_type(model))
+    sent = docs.sparkSession.sparkContext.broadcast((model.place, classes, model.seen))
 
     def work(texts: list[bytes]) -> dict[str, pa.Array]:
         place, classes, seen = sent.value
@@ -230,51 +277,62 @@ def class_paths(docs: DataFrame, model: ClassModel) -> DataFrame:
         names = ("text_hash", "path", "n_known", "weight", "word", "at")
         return {n: pa.array(c, t) for n, c, t in zip(names, zip(*made, strict=True), types, strict=True)}
 
-    found = map_texts(docs, work, "text_hash binary, path binary, n_known long, weight double, word array<binary>, at array<int>")
+    found = map_texts(docs, work, "text_hash binary, path binary, n_known long, weight double, word array<binary>, at array<int>", keep)
     # One row for each rare word and one for the document, at place 0 and under a word that no text can have.
     own = F.concat(F.lit(" ").cast("binary"), F.coalesce(F.col("doc_id").cast("string"), F.lit("")).cast("binary"), "text_hash")
     places = F.arrays_zip(F.array_append("word", own).alias("word"), F.array_append("at", F.lit(0)).alias("at"))
     of_document = lambda name: F.when(F.col("place.at") == 0, F.col(name)).alias(name)
     rows = (found.withColumn("place", F.explode(places))
-            .select("doc_id", "text_hash", F.col("place.word").alias("word"), F.col("place.at").alias("at"),
+            .select(*keep, "text_hash", F.col("place.word").alias("word"), F.col("place.at").alias("at"),
                     *map(of_document, ("path", "n_known", "weight"))))
-    rare = F.struct("at", F.coalesce("class", F.lit(int(model.classes[-2]))).alias("class"), F.coalesce("n", F.lit(0)).alias("n"))
-    return (rows.join(model.counts, "word", "left").groupBy("doc_id", "text_hash")
-            .agg(F.count("path").alias("copies"), F.max("path").alias("path"), F.max("n_known").alias("n_known"),
-                 F.max("weight").alias("weight"), F.collect_set(F.when(F.col("at") > 0, rare)).alias("rare")))
-
-
-def _filled(batch: pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Each row's whole path, and the counts of its rare words."""
-    rare = batch.column("rare")
-    at, of, n = (x.to_numpy(zero_copy_only=False) for x in rare.flatten().flatten())
-    ends = np.cumsum(np.append(0, pc.list_value_length(rare).to_numpy(zero_copy_only=False))).tolist()
-    for path, a, b in zip(batch.column("path").to_pylist(), ends[:-1], ends[1:], strict=True):
-        whole = np.frombuffer(path, np.uint8).astype(np.int64)
-        whole[at[a:b]] = of[a:b]
-        yield whole, n[a:b]
-
+    rare = F.struct("at", F.coalesce("class", F.lit(int(classes[-2]))).alias("class"), F.coalesce("n", F.lit(0)).alias("n"))
+    whole = (rows.join(model.counts, "word", "left").groupBy(*keep, "text_hash")
+             .agg(F.count("path").cast("int").alias("copies"), F.max("path").alias("path"), F.max("n_known").alias("n_known"),
+                  F.max("weight").alias("weight"), F.collect_set(F.when(F.col("at") > 0, rare)).alias("rare")))
 
-def count_steps(paths: DataFrame, classes: int) -> np.ndarray:
+    def fill(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Puts the rare words where they belong."""
+        for batch in batches:
+            rare = batch.column("rare")
+            at, of, n = (x.to_numpy(zero_copy_only=False) for x in rare.flatten().flatten())
+            ends = np.cumsum(np.append(0, pc.list_value_length(rare).to_numpy(zero_copy_only=False))).tolist()
+            paths, known, weights = [], batch.column("n_known").to_pylist(), batch.column("weight").to_pylist()
+            for i, path in enumerate(batch.column("path").to_pylist()):
+                filled, mine = np.frombuffer(path, classes.dtype).copy(), slice(ends[i], ends[i + 1])
+                filled[at[mine]] = of[mine]
+                paths.append(filled.tobytes())
+                known[i] += int((n[mine] > 0).sum())
+                weights[i] += float(np.log10(n[mine] + 1).sum())
+            yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in (*keep, "copies")), pa.array(paths, pa.binary()), pa.array(known, pa.int64()), pa.array(weights, pa.float64())],
+                                             names=[*keep, "copies", "path", "n_known", "weight"])
+
+    return whole.mapInArrow(fill, whole.select(*keep, "copies", "path", "n_known", "weight").schema)
+
+
+def count_steps(paths: DataFrame, model: ClassModel) -> np.ndarray:
     """How often each class follows each."""
+    classes, number = len(model.sizes), _path_type(model)
+
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         steps = np.zeros(classes * classes, np.int64)
         for batch in batches:
-            for (path, _), copies in zip(_filled(batch), batch.column("copies").to_pylist(), strict=True):
-                steps += copies * np.bincount(path[:-1] * classes + path[1:], minlength=classes * classes)
+            for path, copies in zip(batch.column("path").to_pylist(), batch.column("copies").to_pylist(), strict=True):
+                whole = np.frombuffer(path, number).astype(np.int64)
+                steps += copies * np.bincount(whole[:-1] * classes + whole[1:], minlength=classes * classes)
         found = np.flatnonzero(steps)
         yield pa.RecordBatch.from_pydict({"step": pa.array(found, pa.int64()), "n": pa.array(steps[found])})
 
     steps = np.zeros(classes * classes)
-    rows = paths.select("path", "rare", "copies").mapInArrow(run, "step long, n long").groupBy("step").agg(F.sum("n").alias("n")).toArrow()
+    rows = paths.select("path", "copies").mapInArrow(run, "step long, n long").groupBy("step").agg(F.sum("n").alias("n")).toArrow()
     steps[rows["step"].to_numpy()] = rows["n"].to_numpy()
     return steps.reshape(classes, classes)
 
 
-def train_classes(docs: DataFrame, classes: int = CLASSES) -> ClassModel:
-    """Learns from all texts of ``docs``; a null text is an empty one, which is only its end."""
-    ends = docs.count()
-    first = count_words(docs).orderBy(F.desc("n"), "word").limit(CLUSTERED).toArrow().to_pydict()
+def learn_words(docs: DataFrame, size: tuple[int, int] | None = None) -> ClassModel:
+    """Counts and classes of all words of ``docs``; the model can't score before it has learned their steps."""
+    ends, chars = docs.agg(F.count("*"), F.coalesce(F.sum(F.length("text")), F.lit(0))).first()
+    words, classes = size or exchange_size(chars)
+    first = count_words(docs).orderBy(F.desc("n"), "word").limit(words).toArrow().to_pydict()
     place = {word: i for i, word in enumerate(first["word"])}
     bigrams = count_bigrams(docs, place)
     of = exchange_classes(bigrams, classes)
@@ -283,21 +341,56 @@ def train_classes(docs: DataFrame, classes: int = CLASSES) -> ClassModel:
     start = docs.sparkSession.createDataFrame(
         [(bytearray(w), n, int(c)) for w, n, c in zip(first["word"], first["n"], of, strict=False)], "word binary, n long, class int")
     counts = materialize(join_classes(docs, place, of, bigrams).union(start))
-    words, kinds = np.zeros(end + 1), np.zeros(end + 1)
+    tokens, kinds = np.zeros(end + 1), np.zeros(end + 1)
     for row in counts.groupBy("class").agg(F.sum("n").alias("n"), F.count("*").alias("kinds")).collect():
-        words[row["class"]], kinds[row["class"]] = row["n"], row["kinds"]
-    total, never = int(words.sum()) + ends, int(kinds[:end].argmax())
-    sizes = words + kinds
+        tokens[row["class"]], kinds[row["class"]] = row["n"], row["kinds"]
+    total, never = int(tokens.sum()) + ends, int(kinds[:end].argmax())
+    sizes = tokens + kinds
     sizes[never] += 1
     sizes[end] = ends + 1
 
     head = counts.where(F.col("n") * HEAD_SHARE >= total).toArrow().to_pydict()
-    model = ClassModel(counts, total, int(kinds.sum()) + bool(ends), {word: i for i, word in enumerate(head["word"])},
-                       np.array([*head["class"], never, end]), np.array([*head["n"], 0, ends], np.float64), sizes, np.zeros((end + 1, end + 1)))
-    steps = count_steps(class_paths(docs, model), end + 1) + 0.1
+    return ClassModel(counts, total, int(kinds.sum()) + bool(ends), {word: i for i, word in enumerate(head["word"])},
+                      np.array([*head["class"], never, end]), np.array([*head["n"], 0, ends], np.float64), sizes, np.zeros((end + 1, end + 1)))
+
+
+def learn_steps(paths: DataFrame, model: ClassModel) -> ClassModel:
+    """The model with the chances of a class after another, from the paths of its training texts."""
+    steps = count_steps(paths, model) + 0.1
     return replace(model, follows=np.log10(steps / steps.sum(axis=1, keepdims=True)))
 
 
+def train_classes(docs: DataFrame, size: tuple[int, int] | None = None) -> ClassModel:
+    """Learns from all texts of ``docs``; a null text is an empty one, which is only its end.
+
+    ``size`` sets how many words the exchange moves and between how many classes, instead of :func:`exchange_size`.
+    """
+    model = learn_words(docs, size)
+    return learn_steps(class_paths(docs, model), model)
+
+
+def score_paths(paths: DataFrame, model: ClassModel) -> DataFrame:
+    """What :func:`score_texts` gives, from :func:`class_paths`."""
+    step, number = model.follows - np.log10(np.maximum(model.sizes, 1)), _path_type(model)
+    each = float(np.log10(model.tokens + model.kinds + 1))
+
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            tokens, scores = [], []
+            for path in batch.column("path").to_pylist():
+                whole = np.frombuffer(path, number)
+                tokens.append(len(whole) - 1)
+                scores.append(float(step[whole[:-1], whole[1:]].sum()))
+            yield pa.RecordBatch.from_arrays([*batch.select(["doc_id", "copies", "n_known", "weight"]).columns, pa.array(tokens, pa.int64()), pa.array(scores, pa.float64())],
+                                             names=["doc_id", "copies", "n_known", "weight", "n_tokens", "steps"])
+
+    kept = paths.select("doc_id", "copies", "n_known", "weight", "path")
+    return (kept.mapInArrow(run, kept.drop("path").schema.add("n_tokens", "long").add("steps", "double"))
+            .select("*", F.explode(F.sequence(F.lit(1), "copies")).alias("copy"))
+            .select("doc_id", "n_tokens", "n_known", F.lit(model.tokens).cast("long").alias("train_tokens"),
+                    (F.col("weight") - F.col("n_tokens") * each).alias("base_score"), (F.col("weight") + F.col("steps")).alias("score")))
+
+
 def score_texts(docs: DataFrame, model: ClassModel) -> DataFrame:
     """Each document's log10 probability: ``n_tokens``, ``n_known``, ``base_score`` and ``score``.
 
@@ -305,33 +398,18 @@ def score_texts(docs: DataFrame, model: ClassModel) -> DataFrame:
     each count, to compare with.  ``n_known`` tokens occur in the training texts.  A null text
     counts as empty, and an empty one is only its end.  Repeated rows each have a result.
     """
-    step = model.follows - np.log10(np.maximum(model.sizes, 1))
-    each = float(np.log10(model.tokens + model.kinds + 1))
-    paths = class_paths(docs, model).withColumn("train_tokens", F.lit(model.tokens).cast("long"))
-    names = ("doc_id", "n_tokens", "n_known", "train_tokens", "base_score", "score")
-
-    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            made = []
-            known, weights = batch.column("n_known").to_pylist(), batch.column("weight").to_pylist()
-            for (path, n), n_known, weight in zip(_filled(batch), known, weights, strict=True):
-                weight += float(np.log10(n + 1).sum())
-                tokens = len(path) - 1
-                made.append((tokens, n_known + int((n > 0).sum()), weight - tokens * each, weight + float(step[path[:-1], path[1:]].sum())))
-            n_tokens, n_known, base, score = zip(*made, strict=True) if made else ((),) * 4
-            columns = [batch.column("doc_id"), pa.array(n_tokens, pa.int64()), pa.array(n_known, pa.int64()), batch.column("train_tokens"),
-                       pa.array(base, pa.float64()), pa.array(score, pa.float64()), batch.column("copies")]
-            yield pa.RecordBatch.from_arrays(columns, names=[*names, "copies"])
-
-    schema = StructType([docs.schema["doc_id"], *StructType.fromDDL(
-        "n_tokens long, n_known long, train_tokens long, base_score double, score double, copies long").fields])
-    return (paths.mapInArrow(run, schema)
-            .withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies").cast("int")))).select(*names))
+    return score_paths(class_paths(docs, model), model)
 
 
 def score_held_out(docs: DataFrame, held_out: Column) -> DataFrame:
-    """Scores all documents with a model of those that are not held out."""
-    return score_texts(docs, train_classes(docs.where(~held_out)))
+    """Scores all documents with a model of those that are not held out.
+
+    The paths of all texts are stored once, for the steps between classes and for the scores.
+    """
+    model = learn_words(docs.where(~held_out))
+    rows = docs.select("doc_id", "text", (~held_out).alias("learned"))
+    paths = materialize(class_paths(rows, model, ("doc_id", "learned")))
+    return score_paths(paths, learn_steps(paths.where("learned"), model))
 
 
 def language_model_report(spark: SparkSession, folder: str) -> DataFrame:
