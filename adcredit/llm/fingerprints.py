@@ -1,12 +1,13 @@
 """Document fingerprints: a homomorphic hash of a document's paragraphs as a multiset.
 
 Every paragraph is hashed to a wide vector, and a document's fingerprint is the sum of its
-paragraphs' vectors modulo 2**16.  The order of paragraphs does not matter, and a paragraph
+paragraphs' vectors modulo 2**32.  The order of paragraphs does not matter, and a paragraph
 is inserted or deleted by adding or subtracting its vector, without the rest of the text.
 
-The vector has two parts.  The first 32 numbers are a cryptographic hash of the paragraph:
+The vector has two parts.  The first 16 numbers are a cryptographic hash of the paragraph:
 they tell whether two documents have the same paragraphs.  The other 128 are a count sketch
-of its word trigrams: their angle tells how much two documents have in common.
+of its word trigrams: their angle tells how much two documents have in common.  A text would need
+2**31 equal trigrams to overflow it.
 """
 
 from __future__ import annotations
@@ -20,15 +21,15 @@ from pyspark.sql import DataFrame
 
 from adcredit.llm.text import map_texts
 
-EXACT, SKETCH = 32, 128
+EXACT, SKETCH = 16, 128
 _BREAK = zlib.crc32(b"\0")
 
 
 def vector(text: bytes) -> np.ndarray:
     """Sum of the vectors of a text's paragraphs, which are its lines with a character in them."""
     lines = [line for line in text.split(b"\n") if line]
-    hashes = np.frombuffer(b"".join([blake2b(line).digest() for line in lines]), "<u2")
-    exact = hashes.reshape(-1, EXACT).sum(axis=0, dtype=np.uint16)
+    hashes = np.frombuffer(b"".join([blake2b(line).digest() for line in lines]), "<u4")
+    exact = hashes.reshape(-1, EXACT).sum(axis=0, dtype=np.uint32)
     words = text.replace(b"\n", b" \0 ").split()
     # Trigrams begin at each word and do not go on past their paragraph's end.
     word = np.fromiter(map(zlib.crc32, words), np.uint64, len(words))
@@ -39,16 +40,16 @@ def vector(text: bytes) -> np.ndarray:
     gram = (gram ^ gram >> np.uint64(29)) * np.uint64(0x165667B19E3779F9)
     gram = gram[here != _BREAK] >> np.uint64(56)
     cells = np.bincount(gram.astype(np.int64), minlength=2 * SKETCH)
-    sketch = (cells[:SKETCH] - cells[SKETCH:]).astype(np.uint16)
+    sketch = (cells[:SKETCH] - cells[SKETCH:]).astype(np.uint32)
     return np.concatenate([exact, sketch])
 
 
 def encode(vec: np.ndarray) -> str:
-    return vec.astype("<u2").tobytes().hex()
+    return vec.astype("<u4").tobytes().hex()
 
 
 def decode(fingerprint: str) -> np.ndarray:
-    return np.frombuffer(bytes.fromhex(fingerprint), "<u2")
+    return np.frombuffer(bytes.fromhex(fingerprint), "<u4")
 
 
 def insert(fingerprint: str, paragraphs: bytes) -> str:
@@ -65,7 +66,7 @@ def likeness(a: np.ndarray, b: np.ndarray) -> float:
     """Cosine of two documents' sketches from 0 to 1; 1 for equal fingerprints."""
     if (a == b).all():
         return 1.0
-    x, y = (v[EXACT:].astype(np.int16).astype(np.float64) for v in (a, b))
+    x, y = (v[EXACT:].astype(np.int32).astype(np.float64) for v in (a, b))
     size = float(x @ x) * float(y @ y)
     return min(1.0, max(0.0, float(x @ y) / size ** 0.5)) if size else 0.0
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+from collections import Counter
 
 from adcredit.llm.fingerprints import compare_versions, decode, delete, encode, fingerprint_documents, insert, likeness, vector
 
@@ -44,3 +45,20 @@ def test_odd_rows(spark):
     pairs = compare_versions(docs.selectExpr("doc_id", "text", "lead(text) over (order by doc_id) as next"), ("next",)).collect()
     assert {r.next_fingerprint for r in pairs if r.doc_id == 3} == {by_id[4]} and all(0 <= r.near_next <= 1 for r in pairs)
     assert fingerprint_documents(docs.limit(0)).count() == 0
+
+
+def test_likeness_is_close_to_that_of_all_trigrams():
+    """Also for long, repetitive texts, whose counts are large."""
+    def exact(x: bytes, y: bytes) -> float:
+        a, b = (Counter(g for line in t.split(b"\n") for w in [line.split()] for g in zip(w, [*w[1:], b""], [*w[2:], b"", b""], strict=False)) for t in (x, y))
+        dot = lambda p, q: sum(n * q[g] for g, n in p.items())
+        return dot(a, b) / (dot(a, a) * dot(b, b)) ** 0.5
+
+    rng = random.Random(3)
+    many, more = lines(rng, 400), lines(rng, 400)
+    story = b"\n".join(lines(rng, 3) * 40_000)
+    pairs = [(b"spam " * 40_000, b"spam " * 20_000), (story, story[:len(story) // 2]), (b"\n".join(many), b"\n".join(many[:200] + more[:200])),
+             (b"\n".join(many), b"\n".join(more)), (b"ham " * 90_000 + b"\n".join(many), b"\n".join(many))]
+    for x, y in pairs:
+        assert abs(likeness(vector(x), vector(y)) - exact(x, y)) < 0.25
+    assert all(likeness(vector(x), vector(y)) > 0.99 for x, y in pairs[:2])
