@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from adcredit.llm.text import read_table
+from adcredit.llm.text import read_table, unused_names
 from adcredit.sources.storage import materialize
 
 WINDOW_WORDS = 13
@@ -151,6 +151,6 @@ def contamination_report(spark: SparkSession, folder: str) -> DataFrame:
 
 def remove_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """The documents of which the benchmark makes up less than one word in twenty."""
-    found = _found_keys(find_contamination(docs, benchmark).where(contaminated()))
-    same = F.expr("doc_id <=> found_id and xxhash64(text) = found_hash")
-    return docs.join(found, same, "left_anti")
+    of, text_hash = unused_names(docs, "found_id", "found_hash")
+    found = find_contamination(docs, benchmark).where(contaminated()).select(F.col("doc_id").alias(of), F.col("text_hash").alias(text_hash))
+    return docs.join(found, F.expr(f"doc_id <=> {of} and xxhash64(text) = {text_hash}"), "left_anti")

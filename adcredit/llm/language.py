@@ -22,11 +22,10 @@ from pyspark.sql import functions as F
 
 from adcredit.llm.text import in_fold, keep_texts, map_texts, read_table, sample_by_label
 
-#: Bounds of the sample to learn from: texts for each language, and characters of each.
+#: Most texts of each language to learn from.
 SAMPLE_TEXTS = 400
-SAMPLE_CHARS = 3000
 
-#: A context of two or three bytes is kept if some language has seen it so often.
+#: A context of two or three bytes is kept if some language has seen it so often; rarer ones escape to a shorter one.
 MIN_SEEN = 6
 ORDER = 3
 BLOCK = 1 << 19
@@ -72,8 +71,8 @@ def learn_contexts(samples: dict[str, list[bytes]]) -> ContextTables:
     parent_of = np.zeros(1, np.int64)  # row of the context one shorter, for each key of the order
     for order in range(ORDER + 1):
         keys = [sum((t[ORDER - k:len(t) - k] * size ** (k - 1) for k in range(1, order + 1)), np.zeros(len(t) - ORDER, np.int64)) for t in texts]
-        seen = np.stack([np.bincount(k, minlength=size ** order) for k in keys])
-        kept = np.flatnonzero(seen.max(axis=0) >= (MIN_SEEN if order > 1 else 1))
+        seen = [np.unique(k, return_counts=True) for k in keys]  # only contexts that occur, not all that could
+        kept = np.unique(np.concatenate([found[n >= (MIN_SEEN if order > 1 else 1)] for found, n in seen]))
         place = np.full(size ** order, -1, np.int64)
         place[kept] = np.arange(len(kept))
         counts = np.zeros((len(kept), len(languages), size))
@@ -128,7 +127,7 @@ def keep_identified(docs: DataFrame, tables: ContextTables | None) -> DataFrame:
 
 def learn_languages(docs: DataFrame) -> ContextTables | None:
     """Context tables from a bounded sample of the rows (``doc_id``, ``text``, ``lang``) with a language."""
-    samples = sample_by_label(docs.select("doc_id", "text", F.col("lang").alias("label")), None, SAMPLE_TEXTS, SAMPLE_CHARS)
+    samples = sample_by_label(docs.select("doc_id", "text", F.col("lang").alias("label")), None, SAMPLE_TEXTS)
     samples = {lang: texts for lang, texts in samples.items() if texts}
     return learn_contexts(samples) if samples else None
 

@@ -20,9 +20,10 @@ CHUNK = 512
 STRIDE = 384
 LAGS = 64
 
-#: Bounds of the sample to learn from: texts for each label, and characters of each.
+#: Most texts of each label to learn from.
 SAMPLE_TEXTS = 1200
-SAMPLE_CHARS = 2500
+#: Chunks of a text that one step of learning looks at.
+SHOWN = 6
 
 #: Documents with a lower score are rejected.
 ACCEPT = 0.3
@@ -49,15 +50,16 @@ def cut_chunks(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 
 
 def repetition(chunks: np.ndarray, filled: np.ndarray) -> np.ndarray:
-    """Largest share of a chunk's bytes that equal those some bytes before, over all lags."""
-    best = np.zeros(len(chunks))
-    late = np.ascontiguousarray(chunks[:, LAGS:])
+    """Share of a chunk's runs of four bytes that also begin at one of the ``LAGS`` places before."""
+    wide = chunks.astype(np.uint32)
+    runs = wide[:, :-3] | wide[:, 1:-2] << 8 | wide[:, 2:-1] << 16 | wide[:, 3:] << 24
+    runs = (runs * np.uint32(0x9E3779B1) >> 16).astype(np.uint16)  # compared faster; one in 65,536 matches by chance
+    again = np.zeros(runs.shape, bool)
     for lag in range(1, LAGS + 1):
-        same = late == chunks[:, LAGS - lag:CHUNK - lag]
-        # Adds eight bytes at once; none of them can overflow.
-        sums = same.view(np.uint64).sum(axis=1).view(np.uint8).reshape(-1, 8).sum(axis=1)
-        np.maximum(best, sums, out=best)
-    return np.minimum(1, best / np.maximum(filled - LAGS, 32)).astype(np.float32)
+        again[:, lag:] |= runs[:, lag:] == runs[:, :-lag]
+    whole = np.maximum(filled - 3, 0)
+    again &= np.arange(runs.shape[1]) < whole[:, None]
+    return (again.sum(axis=1) / np.maximum(whole, 32)).astype(np.float32)
 
 
 class QualityNet:
@@ -102,7 +104,7 @@ class QualityNet:
         ends = np.append(first[1:], len(chunks))
         strongest = np.stack([a + units[a:b].argmax(axis=0) for a, b in zip(first, ends, strict=True)])
         pooled = np.take_along_axis(units, strongest, axis=0)
-        error = ((1 / (1 + np.exp(-(pooled @ w["out"] + w["out_bias"]))) - good) / len(good)).astype(np.float32)
+        error = ((1 / (1 + np.exp(-np.clip(pooled @ w["out"] + w["out_bias"], -30, 30))) - good) / len(good)).astype(np.float32)
         d_units = np.zeros_like(units)
         np.add.at(d_units, (strongest, np.arange(UNITS)), error[:, None] * w["out"])
         d_units *= units > 0
@@ -119,28 +121,36 @@ class QualityNet:
                 "dense_bias": d_units.sum(axis=0), "out": pooled.T @ error, "out_bias": error.sum(keepdims=True)}
 
 
-def fit_quality(good: list[bytes], bad: list[bytes], prior: float, epochs: int = 5, batch: int = 48, rate: float = 0.01) -> QualityNet:
-    """Learns from as many good as bad texts by Adam, then shifts the scores to the ``prior`` of good ones."""
+def fit_quality(good: list[bytes], bad: list[bytes], prior: float, epochs: int = 6, batch: int = 48, rate: float = 0.01) -> QualityNet:
+    """Learns by Adam, then shifts the scores to the ``prior`` of good texts.
+
+    An epoch shows as many good as bad texts, so those of the smaller class come more than once.
+    Of each it takes up to ``SHOWN`` chunks, drawn anew from the whole text every time.
+    """
     net, rng = QualityNet(), np.random.default_rng(2)
-    texts, labels = [*good, *bad], np.array([1] * len(good) + [0] * len(bad), np.float32)
-    repeats = [repetition(*cut_chunks([t])[:2]) for t in texts]
-    share = len(good) / len(texts)
+    chunks, filled, first = cut_chunks([*good, *bad])
+    repeats = np.concatenate([repetition(chunks[i:i + 256], filled[i:i + 256]) for i in range(0, len(chunks), 256)])
+    counts = np.diff(np.append(first, len(chunks)))
+    larger = max(len(good), len(bad))
+    shown = np.concatenate([np.resize(np.arange(len(good)), larger), len(good) + np.resize(np.arange(len(bad)), larger)])
     moments = {k: (np.zeros_like(v), np.zeros_like(v)) for k, v in net.weights.items()}
     step = 0
     for _ in range(epochs):
-        order = rng.permutation(len(texts))
+        order = rng.permutation(shown)
         for i in range(0, len(order), batch):
-            chosen = order[i:i + batch]
-            chunks, filled, first = cut_chunks([texts[j] for j in chosen])
-            found = net.gradients(chunks, filled, np.concatenate([repeats[j] for j in chosen]), first, labels[chosen])
+            texts = order[i:i + batch]
+            drawn = [first[t] + (np.arange(counts[t]) if counts[t] <= SHOWN else rng.choice(counts[t], SHOWN, replace=False)) for t in texts]
+            rows = np.concatenate(drawn)
+            starts = np.cumsum([0, *map(len, drawn[:-1])])
+            found = net.gradients(chunks[rows], filled[rows], repeats[rows], starts, (texts < len(good)).astype(np.float32))
             step += 1
             for k, g in found.items():
                 m, v = moments[k]
                 m += 0.1 * (g - m)
                 v += 0.001 * (g * g - v)
                 net.weights[k] -= rate * (m / (1 - 0.9 ** step)) / (np.sqrt(v / (1 - 0.999 ** step)) + 1e-8)
-    odds = lambda p: np.log(p / (1 - p))
-    net.weights["out_bias"] += np.float32(odds(min(max(prior, 0.01), 0.99)) - odds(share))
+    prior = min(max(prior, 0.01), 0.99)
+    net.weights["out_bias"] += np.float32(np.log(prior / (1 - prior)))
     return net
 
 
@@ -152,7 +162,7 @@ def learn_quality(docs: DataFrame, labels: DataFrame) -> QualityNet | float:
     """
     marked = labels.where("quality in (0, 1)").select("doc_id", F.col("quality").cast("int").alias("label"))
     counts = {r.label: r.rows for r in marked.groupBy("label").agg(F.count("*").alias("rows")).collect()}
-    sample = sample_by_label(docs.select("doc_id", "text"), marked, SAMPLE_TEXTS, SAMPLE_CHARS)
+    sample = sample_by_label(docs.select("doc_id", "text"), marked, SAMPLE_TEXTS)
     if not sample.get(0) or not sample.get(1):
         return float(0 not in counts)
     return fit_quality(sample[1], sample[0], counts[1] / sum(counts.values()))

@@ -24,7 +24,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adcredit.llm.text import map_texts, read_table
+from adcredit.llm.text import map_texts, read_table, unused_names
 from adcredit.sources.storage import materialize
 
 SHINGLE_WORDS = 4
@@ -179,10 +179,12 @@ def _grouped(docs: DataFrame, shingle: int, radius: int) -> DataFrame:
     rows = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), "text")
     hashed = materialize(map_texts(rows, work, "fp bigint", keep=("doc_id", "text_hash")))
     distinct = materialize(hashed.groupBy("fp").agg(F.min("doc_id").alias("doc")))
-    roots = connected_components(link_fingerprints(distinct.select("fp"), radius))
-    with_root = (distinct.join(roots, distinct.fp == roots.node, "left")
-                 .select("fp", "doc", F.coalesce("root", "fp").alias("root")))
-    names = with_root.groupBy("root").agg(F.min("doc").alias("component_id"))
+    # The links are stored, so that the trees are searched once.
+    roots = connected_components(materialize(link_fingerprints(distinct.select("fp"), radius)))
+    with_root = materialize(distinct.join(roots, distinct.fp == roots.node, "left")
+                            .select("fp", "doc", F.coalesce("root", "fp").alias("root")))
+    # Stored too: the join can then be split at a group with very many fingerprints.
+    names = materialize(with_root.groupBy("root").agg(F.min("doc").alias("component_id")))
     return (hashed.join(with_root.join(names, "root").select("fp", "root", "component_id"), "fp")
             .select("doc_id", "text_hash", "fp", "root", "component_id"))
 
@@ -206,19 +208,19 @@ def drop_near_duplicates(docs: DataFrame, shingle: int = SHINGLE_WORDS, radius:
     stays whole, since none of its rows can be named.  Rows are told apart by ``doc_id`` and
     text, so texts that share an id, or have none, are judged each by its own group.
     """
+    of, text_hash, group = unused_names(docs, "found_id", "found_hash", "found_root")
     found = materialize(_grouped(docs, shingle, radius)
-                        .select(F.col("doc_id").alias("found_id"), F.col("text_hash").alias("found_hash"),
-                                F.col("root").alias("found_root"), "component_id"))
-    same = F.expr("doc_id <=> found_id and xxhash64(text) = found_hash")
-    drop = found.where("component_id is not null and not found_id <=> component_id").select("found_id", "found_hash").distinct()
+                        .select(F.col("doc_id").alias(of), F.col("text_hash").alias(text_hash), F.col("root").alias(group), "component_id"))
+    same = F.expr(f"doc_id <=> {of} and xxhash64(text) = {text_hash}")
+    drop = found.where(f"component_id is not null and not {of} <=> component_id").select(of, text_hash).distinct()
     kept = docs.join(drop, same, "left_anti")
-    named = found.where("found_id = component_id")
-    several = named.groupBy("found_root").count().where("count > 1").select("found_root")
+    named = found.where(f"{of} = component_id")
+    several = named.groupBy(group).agg(F.count("*").alias("rows")).where("rows > 1").select(group)
     if several.isEmpty():
         return kept
-    repeated = materialize(named.join(several, "found_root").select("found_id", "found_hash", "found_root").distinct())
+    repeated = materialize(named.join(several, group).select(of, text_hash, group).distinct())
     return (kept.join(repeated, same, "left_anti")
-            .unionByName(kept.join(repeated, same).dropDuplicates(["found_root"]).select(*docs.columns)))
+            .unionByName(kept.join(repeated, same).dropDuplicates([group]).select(*docs.columns)))
 
 
 def near_duplicate_report(spark: SparkSession, folder: str) -> DataFrame:

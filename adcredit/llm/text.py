@@ -10,6 +10,7 @@ from collections.abc import Callable, Iterable, Iterator
 
 import pyarrow as pa
 import pyarrow.compute as pc
+import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -73,31 +74,53 @@ def in_fold(doc_id: Column, folds: int, fold: int) -> Column:
     return F.coalesce(F.crc32(doc_id.cast("string").cast("binary")) % folds == fold, F.lit(False))
 
 
-def sample_by_label(docs: DataFrame, labels: DataFrame | None, per_label: int, chars: int) -> dict[object, list[bytes]]:
+def unused_names(df: DataFrame, *names: str) -> list[str]:
+    """The names, with underscores added until no column of ``df`` is called so."""
+    taken = {c.lower() for c in df.columns}
+    free = []
+    for name in names:
+        while name.lower() in taken:
+            name += "_"
+        free.append(name)
+    return free
+
+
+def _thinned(rows: DataFrame, counts: dict[object, int], per_label: int, *key: str) -> DataFrame:
+    """About 1.3 times ``per_label`` rows of each ``label``, or all if there are fewer, by a hash of ``key``."""
+    steps = 1 << 30
+    chance = F.create_map(*[F.lit(x) for label, n in counts.items() for x in (label, min(steps, 1 + int(1.3 * steps * per_label / n)))])
+    return rows.where(F.pmod(F.xxhash64(*key), F.lit(steps)) < chance[F.col("label")])
+
+
+def _label_counts(rows: DataFrame, *key: str) -> dict[object, int]:
+    """About how many different keys each ``label`` has."""
+    return {r.label: r.n for r in rows.groupBy("label").agg(F.approx_count_distinct(F.xxhash64(*key)).alias("n")).collect()}
+
+
+def sample_by_label(docs: DataFrame, labels: DataFrame | None, per_label: int) -> dict[object, list[bytes]]:
     """A bounded sample of labelled texts, for fitting a classifier.
 
     ``docs`` has ``doc_id`` and ``text``; ``label`` is a column of it or, by ``doc_id``, of
-    ``labels``.  Rows are chosen before that join, so it sends a small table to the documents.
-
-    At most ``per_label`` texts for each label, chosen by a hash of ``doc_id``.  Of a longer
-    text it holds ``chars`` characters in a row from a place that the hash chooses.  Rows with
-    a null label or a text without characters are left out.
+    ``labels``.  At most ``per_label`` whole texts for each label, chosen by a hash of id and text.
+    Equal rows count as one, so neither repeated nor missing ids let more come to the driver.
+    Rows with a null label or a text without characters are left out.
     """
-    labelled = (docs if labels is None else labels).where("label is not null")
-    counts = {r.label: r.rows for r in labelled.groupBy("label").agg(F.count("*").alias("rows")).collect()}
+    if labels is None:
+        rows = docs.where("label is not null")
+    else:
+        # Labels are thinned before the join too, so it sends a small table to the documents.
+        marked = labels.where("label is not null and doc_id is not null").select("doc_id", "label")
+        counts = _label_counts(marked, "doc_id")
+        if not counts:
+            return {}
+        rows = docs.join(F.broadcast(_thinned(marked, counts, per_label, "doc_id").distinct()), "doc_id")
+    rows = rows.where("length(text) > 0").select("doc_id", "label", "text")
+    counts = _label_counts(rows, "doc_id", "text")
     if not counts:
         return {}
-    steps = 1 << 30
-    chance = F.create_map(*[F.lit(x) for label, n in counts.items() for x in (label, min(steps, 1 + int(1.3 * steps * per_label / n)))])
-    place = F.pmod(F.xxhash64("doc_id"), F.lit(steps))
-    start = 1 + F.pmod(F.xxhash64("doc_id", F.lit(1)), F.greatest(F.length("text") - chars, F.lit(0)) + 1)
-    chosen = labelled.where(place < chance[F.col("label")])
-    if labels is not None:
-        chosen = docs.join(F.broadcast(chosen), "doc_id")
-    rows = (chosen.where("length(text) > 0")
-            .select("label", place.alias("place"), F.substring("text", start, F.lit(chars)).alias("text")).collect())
+    chosen = _thinned(rows, counts, per_label, "doc_id", "text").distinct().collect()
     found: dict[object, list[bytes]] = {label: [] for label in sorted(counts)}
-    for row in sorted(rows, key=lambda r: (r.place, r.text)):
+    for row in sorted(chosen, key=lambda r: xxhash.xxh64_intdigest(f"{r.doc_id} {r.text}")):
         if len(found[row.label]) < per_label:
             found[row.label].append(row.text.encode())
     return found

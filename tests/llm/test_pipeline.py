@@ -53,3 +53,13 @@ def test_rows_that_share_an_id_or_have_none_are_judged_by_their_own_text(spark):
     docs = spark.createDataFrame(rows, "doc_id long, text string, fp long")
     kept = corpus_pipeline.keep_one_of_each_group(spark, docs, "").collect()
     assert {r.fp for r in kept} - {8, 9} == {1, 3, 4, 6} and len(kept) == 5
+
+
+def test_columns_with_clashing_names(spark, tmp_path):
+    """Documents with the very columns that the stages add while they work."""
+    passage = "question " + " ".join(f"made{i}" for i in range(20))
+    rows = [(1, WORDS, 5, 6, 7), (2, WORDS, 5, 6, 7), (2, WORDS, 5, 6, 7), (3, passage, 5, 6, 7)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, found_id int, found_hash int, found_root int")
+    spark.createDataFrame([("a", passage)], "item_id string, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    assert [tuple(r) for r in corpus_pipeline.keep_one_of_each_group(spark, docs, "").orderBy("doc_id").collect()] == [rows[0], rows[3]]
+    assert [r.doc_id for r in corpus_pipeline.remove_benchmark_texts(spark, docs, str(tmp_path)).collect()] == [1, 2, 2]
