@@ -10,7 +10,7 @@ own wording, 90 an SPDX tag, 80 a notice that grants a license, 70 a link, 60 a
 RULES = [
     # The licenses' own wording.
     ("mit", 95, "free of charge", r"permission is hereby granted free of charge to any person obtaining a copy"),
-    ("mit", 95, "noninfringement", r"the software is provided as is without warranty of any kind express or implied"),
+    ("mit", 95, "warranty of any kind", r"the software is provided as is without warranty of any kind express or implied"),
     ("isc", 95, "with or without fee", r"permission to use copy modify and(?: or)? distribute this software for any purpose with or without fee"),
     ("bsd", 95, "redistribution", r"redistribution and use in source and binary forms with or without modification are permitted"),
     ("bsd-3-clause", 95, "endorse", r"neither the name of .{1,80}? may be used to endorse or promote products"),
@@ -118,7 +118,7 @@ RULES = [
     ("odc-by-1.0", 80, "open data commons", r"open data commons attribution license"),
     ("pddl-1.0", 80, "open data commons", r"open data commons public domain dedication"),
     ("ogl-uk-3.0", 80, "open government", r"open government licen[cs]e(?: v)? ?3(?: 0)?"),
-    ("openrail", 80, "openrail", r"(?:bigscience |creativeml )?open ?rail(?: m)?(?: license)?"),
+    ("openrail", 80, "rail", r"(?:bigscience |creativeml )?open ?rail(?: m)?(?: license)?"),
     ("public-domain", 80, "public domain", r"(?:released|placed|dedicated|put) (?:in|into|to) the public domain"),
     ("proprietary", 80, "proprietary", r"proprietary and confidential"),
     ("proprietary", 80, "unauthorized copying", r"unauthorized copying of this (?:file|document|work)"),
@@ -154,6 +154,39 @@ RULES = [
     ("boost-1.0", 70, "boost.org", r"boost org license 1 0 txt"),
     ("wtfpl", 70, "wtfpl.net", r"wtfpl net"),
     ("odbl-1.0", 70, "opendatacommons", r"opendatacommons org licenses odbl"),
+    # Names with a version, without a word on who grants what.
+    ("apache-2.0", 65, "apache", r"apache(?: software)? licen[cs]e(?: version)?(?: v)? ?2(?: 0)?"),
+    ("apache-1.1", 65, "apache", r"apache(?: software)? licen[cs]e(?: version)?(?: v)? ?1 1"),
+    ("apache-1.0", 64, "apache", r"apache(?: software)? licen[cs]e(?: version)?(?: v)? ?1 0"),
+    ("gpl-2.0", 65, "gpl", r"(?:gnu )?gpl(?: version)?(?: v)? ?2(?: 0)?"),
+    ("gpl-3.0", 65, "gpl", r"(?:gnu )?gpl(?: version)?(?: v)? ?3(?: 0)?"),
+    ("gpl-1.0", 65, "general public", r"general public licen[cs]e (?:version|v) ?1"),
+    ("lgpl-2.0", 65, "library general", r"library general public licen[cs]e (?:version|v) ?2"),
+    ("lgpl-2.1", 65, "lgpl", r"(?:gnu )?lgpl(?: version)?(?: v)? ?2 1"),
+    ("lgpl-3.0", 65, "lgpl", r"(?:gnu )?lgpl(?: version)?(?: v)? ?3(?: 0)?"),
+    ("agpl-3.0", 65, "agpl", r"(?:gnu )?agpl(?: version)?(?: v)? ?3(?: 0)?"),
+    ("mpl-1.0", 65, "mozilla public", r"mozilla public licen[cs]e(?: version)?(?: v)? ?1 0"),
+    ("mpl-2.0", 65, "mpl", r"mpl(?: version)?(?: v)? ?2(?: 0)?"),
+    ("mpl-1.1", 65, "mpl", r"mpl(?: version)?(?: v)? ?1 1"),
+    ("epl-2.0", 65, "epl", r"epl(?: version)?(?: v)? ?2(?: 0)?"),
+    ("epl-1.0", 65, "epl", r"epl(?: version)?(?: v)? ?1(?: 0)?"),
+    ("cddl-1.1", 65, "common development", r"common development and distribution licen[cs]e(?: cddl)?(?: version)?(?: v)? ?1 1"),
+    ("cddl-1.0", 64, "common development", r"common development and distribution licen[cs]e(?: cddl)?(?: version)?(?: v)? ?1 0"),
+    ("bsd-0-clause", 65, "bsd", r"(?:zero clause|0 clause) bsd(?: licen[cs]e)?"),
+    ("ofl-1.1", 65, "open font", r"open font licen[cs]e(?: version)?(?: v)? ?1 1"),
+    ("cc-by-2.0", 65, "creative commons", r"creative commons attribution 2 0(?: generic)?"),
+    ("cc-by-2.5", 65, "creative commons", r"creative commons attribution 2 5(?: generic)?"),
+    ("cecill-2.1", 65, "cecill", r"cecill(?: free software licen[cs]e agreement)?(?: version)?(?: v)? ?2 1"),
+    ("osl-3.0", 65, "osl", r"osl(?: version)?(?: v)? ?3(?: 0)?"),
+    ("vim", 60, "vim", r"vim licen[cs]e"),
+    ("cecill", 60, "cecill", r"cecill(?: b| c)?(?: licen[cs]e)?"),
+    ("perl", 60, "perl", r"same terms as perl(?: itself)?"),
+    ("tcl", 60, "tcl", r"tcl tk licen[cs]e"),
+    ("imagemagick", 60, "imagemagick", r"imagemagick licen[cs]e"),
+    ("libpng", 60, "libpng", r"libpng licen[cs]e"),
+    ("curl", 60, "curl", r"curl licen[cs]e"),
+    ("unicode", 60, "unicode", r"unicode(?: data files and software)? licen[cs]e"),
+    ("w3c", 60, "w3c", r"w3c(?: software(?: notice)?(?: and)?(?: document)?)? licen[cs]e"),
     # Names on their own.
     ("mit", 60, "mit", r"mit licen[cs]e[d]?"),
     ("mit", 60, "expat", r"expat licen[cs]e"),
@@ -182,8 +215,8 @@ RULES = [
     ("cc-by", 58, "cc by", r"cc by"),
     ("cc0", 60, "cc0", r"cc0"),
     ("artistic", 60, "artistic", r"artistic licen[cs]e"),
-    ("python", 60, "psf license", r"psf licen[cs]e"),
-    ("ruby", 60, "ruby license", r"ruby licen[cs]e"),
+    ("python", 60, "psf", r"psf licen[cs]e"),
+    ("ruby", 60, "ruby", r"ruby licen[cs]e"),
     ("php", 60, "php", r"php licen[cs]e"),
     ("gfdl", 60, "free documentation", r"(?:gnu )?free documentation licen[cs]e"),
     ("ofl", 60, "open font", r"(?:sil )?open font licen[cs]e"),

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from re import _parser as parser
 
 import pytest
 
@@ -60,11 +61,55 @@ def test_contained_detections_are_suppressed():
     assert suppress([("b", 60, 1, 2), ("a", 60, 1, 2)]) == [("a", 60, 1, 2)]
 
 
-def test_every_rule_compiles_and_holds_its_keyword():
-    assert len(RULES) >= 180
-    for _, priority, keyword, pattern in RULES:
-        compile_pattern(pattern)
-        assert 0 < priority <= 100 and keyword
+def spellings(parsed) -> list[str]:
+    """All texts of a parsed expression, with a repeated part as short and as long as once more."""
+    texts = [""]
+    for kind, value in parsed:
+        name = str(kind)
+        if name == "LITERAL":
+            more = [chr(value)]
+        elif name == "IN":
+            more = [chr(v) if str(k) == "LITERAL" else "7" for k, v in value if str(k) != "NEGATE"]
+        elif name == "ANY":
+            more = ["q"]
+        elif name == "SUBPATTERN":
+            more = spellings(value[-1])
+        elif name == "BRANCH":
+            more = [text for branch in value[1] for text in spellings(branch)]
+        elif name in ("MAX_REPEAT", "MIN_REPEAT"):
+            least, most, inner = value
+            more = [text * n for n in sorted({least, min(least + 1, most)}) for text in spellings(inner)] if least else ["", *spellings(inner)]
+        else:
+            raise AssertionError(name)
+        texts = [a + b for a in texts for b in more]
+    return texts
+
+
+def test_every_rule_passes_its_keyword_on_all_spellings():
+    assert len(RULES) > 220
+    for label, priority, keyword, pattern in RULES:
+        find = compile_pattern(pattern)
+        needed = re.findall("[0-9a-z]+", keyword)
+        assert 0 < priority <= 100 and needed
+        for text in spellings(parser.parse(pattern)):
+            assert find.search(text.encode()), (label, text)
+            assert all(word in text for word in needed), (label, keyword, text)
+
+
+@pytest.mark.parametrize(("text", "label"), [("CreativeML Open RAIL-M", "openrail"), ("PSF licence", "python"), ("Ruby licence", "ruby"),
+                                             ("Apache License, Version 2.0", "apache-2.0"), ("GPL v2", "gpl-2.0")])
+def test_names_are_found(spark, text, label):
+    row = scan_licenses(spark.createDataFrame([(1, f"See {text}; it holds.")], "doc_id long, text string")).first()
+    assert [d.label for d in row.detections] == [label]
+
+
+def test_phrase_places_match_a_plain_search(report):
+    phrases = {"mit": ["mit", "license"], "apache": ["apache", "license"], "gpl": ["general", "public", "license"]}
+    for row in report:
+        words = re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", re.sub("[A-Z]", lambda m: m[0].lower(), TEXTS[row.doc_id or 1] or ""))
+        places = sorted((i, label) for label, phrase in phrases.items() for i in range(len(words)) if words[i:i + len(phrase)] == phrase)
+        assert row.n_base == len(places) and row.base_labels == ",".join(sorted({label for _, label in places}))
+        assert (row.first_word, row.last_word) == ((places[0][0], places[-1][0]) if places else (None, None))
 
 
 def test_empty_table(spark):
