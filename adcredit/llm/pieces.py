@@ -13,10 +13,13 @@ from __future__ import annotations
 import heapq
 import os
 import re
+from array import array
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
@@ -25,7 +28,7 @@ from adcredit.llm.text import map_texts, read_table
 
 SPACE = "▁"  # how pieces write a space
 
-#: Segments that a worker remembers, and the longest of them.
+#: Segments that a worker remembers twice over, and the longest of them.
 REMEMBERED = 400_000
 REMEMBERED_CHARS = 40
 
@@ -43,9 +46,10 @@ class PieceCodec:
         self.bytes = {int(pieces[i][3:-1], 16): i for i in ids if lib.is_byte(i)}
         if len(self.bytes) < 256 or any(map(lib.is_unused, ids)) or any(SPACE in p.lstrip(SPACE) for p in self.ids):
             raise ValueError(f"{model}: needs byte fallback, no unused pieces and no piece with a space inside")
-        self.written = [b"" if lib.is_control(i) else p.replace(SPACE, " ").encode() for i, p in enumerate(pieces)]
+        written = [b"" if lib.is_control(i) else p.replace(SPACE, " ").encode() for i, p in enumerate(pieces)]
         for value, i in self.bytes.items():
-            self.written[i] = bytes([value])
+            written[i] = bytes([value])
+        self.written = pa.array(written, pa.binary())
         self.segments = _Segments(self)
 
     def encode_segment(self, text: str) -> list[int]:
@@ -86,11 +90,20 @@ class PieceCodec:
 
     def decode(self, ids: list[int]) -> str:
         """The text of ids, as the library's ``decode`` gives it."""
-        written = b"".join(map(self.written.__getitem__, ids))
-        try:
-            return written.decode().removeprefix(" ")
-        except UnicodeDecodeError:  # bytes that form no character
-            return self.library.decode(ids)
+        return self.decode_texts(np.array(ids, np.int32), np.array([0, len(ids)]))[0]
+
+    def decode_texts(self, ids: np.ndarray, ends: np.ndarray) -> list[str]:
+        """The texts of ids in a row, cut at ``ends``."""
+        written = self.written.take(pa.array(ids))
+        data = written.buffers()[2].to_pybytes() if len(ids) else b""
+        cuts = np.append(0, np.cumsum(pc.binary_length(written).to_numpy()))[ends].tolist()
+        texts = []
+        for i, (a, b) in enumerate(zip(cuts[:-1], cuts[1:], strict=True)):
+            try:
+                texts.append(data[a:b].decode().removeprefix(" "))
+            except UnicodeDecodeError:  # bytes that form no character
+                texts.append(self.library.decode(ids[ends[i]:ends[i + 1]].tolist()))
+        return texts
 
 
 class _Segments(dict):
@@ -99,11 +112,13 @@ class _Segments(dict):
     def __init__(self, codec: PieceCodec):
         super().__init__()
         self.codec = codec
+        self.before: dict[str, bytes] = {}  # those that were met until this became full
 
     def __missing__(self, text: str) -> bytes:
-        ids = np.array(self.codec.encode_segment(SPACE + text.replace(" ", SPACE)), np.int32).tobytes()
+        ids = self.before.get(text) or array("i", self.codec.encode_segment(SPACE + text.replace(" ", SPACE))).tobytes()
         if len(text) <= REMEMBERED_CHARS:
             if len(self) >= REMEMBERED:
+                self.before = dict(self)
                 self.clear()
             self[text] = ids
         return ids
@@ -125,13 +140,13 @@ def encode_pieces(docs: DataFrame, model: str) -> DataFrame:
         codec = codec_of(model)
         strings = [t.decode() for t in texts]
         packed = [codec.encode(t) for t in strings]
+        ids = np.frombuffer(b"".join(packed), np.int32)
+        sizes = [len(p) // 4 for p in packed]
         checked = codec.library.encode(strings, num_threads=1)
-        if any(np.array(theirs, np.int32).tobytes() != own for theirs, own in zip(checked, packed, strict=True)):
+        if sizes != list(map(len, checked)) or not np.array_equal(ids, np.fromiter(chain.from_iterable(checked), np.int32, len(ids))):
             raise ValueError(f"{model}: the library encodes a text differently")
-        ids = np.frombuffer(b"".join(packed), np.int32)
-        ends = np.cumsum([0, *(len(p) // 4 for p in packed)]).astype(np.int32)
-        decoded = [codec.decode(ids[a:b].tolist()) for a, b in zip(ends[:-1], ends[1:], strict=True)]
-        return {"ids": pa.ListArray.from_arrays(pa.array(ends), pa.array(ids)), "decoded": pa.array(decoded, pa.string())}
+        ends = np.cumsum([0, *sizes]).astype(np.int32)
+        return {"ids": pa.ListArray.from_arrays(pa.array(ends), pa.array(ids)), "decoded": pa.array(codec.decode_texts(ids, ends), pa.string())}
 
     return map_texts(docs, work, "ids array<int>, decoded string")
 
