@@ -36,12 +36,14 @@ def source_sketches(sessions: DataFrame) -> DataFrame:
 def shared_visitors(sketches: DataFrame, first: dt.date | None = None, last: dt.date | None = None) -> DataFrame:
     """Visitors that each two sources share from the ``first`` to the ``last`` day, by default all.
 
-    Pairs are formed of sources, whose sketches have a bounded size, never of visitors.
+    Pairs are formed of sources, never of visitors.  Only the sources' names are broadcast for
+    it; the result has about half their number squared as rows.
     """
     inside = (F.lit(True) if first is None else F.col("visit_date") >= F.lit(first)) & (F.lit(True) if last is None else F.col("visit_date") <= F.lit(last))
     whole = materialize(sketches.where(inside).groupBy("source").agg(F.expr(f"theta_union_agg(visitors, {SKETCH_SIZE})").alias("visitors")))
     a, b = (whole.select(F.col("source").alias(f"source_{x}"), F.col("visitors").alias(x)) for x in "ab")
-    return (a.join(b, F.col("source_a") < F.col("source_b"))
+    pairs = a.select("source_a").join(F.broadcast(b.select("source_b")), F.col("source_a") < F.col("source_b"))
+    return (pairs.join(a, "source_a").join(b, "source_b")
             .selectExpr("source_a", "source_b", "CAST(theta_sketch_estimate(theta_intersection(a, b)) AS DOUBLE) AS shared_visitors"))
 
 
