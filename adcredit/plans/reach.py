@@ -8,6 +8,7 @@ from the summary, without the sessions.
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,7 +17,7 @@ from adcredit.config import DEFAULT_CONFIG, AttributionConfig
 from adcredit.functions.columns import day
 from adcredit.operators import touches
 from adcredit.schemas import GRAIN, UTM
-from adcredit.sources.storage import job_folder, materialize
+from adcredit.sources.storage import job_folder, materialize, store_columns
 from adcredit.sources.tables import read_sessions, table_path
 
 #: A sketch keeps up to 2**SKETCH_SIZE hashes.  Up to that many visitors it is exact; beyond, a count of
@@ -68,22 +69,29 @@ def number_visitors(grains: DataFrame) -> DataFrame:
 
 
 def visitor_bitmaps(sessions: DataFrame, cfg: AttributionConfig = DEFAULT_CONFIG) -> DataFrame:
-    """Bitmaps of the paid visitors of each day and channel, one for each ``bucket`` of visitor numbers."""
-    grains = materialize(touches.paid_sessions(sessions, cfg).select("visitor_id", day("visit_date").alias("visit_date"), *UTM).distinct())
+    """Bitmaps of the paid visitors of each day and channel, one for each ``bucket`` of 64 visitor numbers.
+
+    Most visitors of a day first came on another one, so larger bitmaps would be nearly empty.
+    """
+    grains = store_columns(touches.paid_sessions(sessions, cfg).select("visitor_id", day("visit_date").alias("visit_date"), *UTM).distinct(), "visitor_grains")
     return (grains.join(number_visitors(grains), "visitor_id", "left")
-            .groupBy(*GRAIN, F.bitmap_bucket_number("number").alias("bucket"))
-            .agg(F.bitmap_construct_agg(F.bitmap_bit_position("number")).alias("visitors")))
+            .groupBy(*GRAIN, F.expr("number DIV 64").alias("bucket"))
+            .agg(F.expr("bit_or(shiftleft(1L, CAST(number % 64 AS INT)))").alias("visitors")))
 
 
 def count_at_levels(bitmaps: DataFrame) -> DataFrame:
-    """Distinct visitors for all roll-ups of day and channel; columns outside a level are NULL."""
-    levels = F.array(*[F.struct(F.lit(d).alias("by_day"), F.lit(n).alias("channel_depth")) for d in (True, False) for n in range(4)])
-    kept = [F.when(F.col("by_day"), F.col("visit_date")).alias("visit_date"),
-            *[F.when(F.col("channel_depth") >= n, F.col(c)).alias(c) for n, c in enumerate(UTM, 1)]]
-    keys = ["by_day", "channel_depth", *GRAIN]
-    return (bitmaps.select("*", F.inline(levels)).select("by_day", "channel_depth", *kept, "bucket", "visitors")
-            .groupBy(*keys, "bucket").agg(F.bitmap_count(F.bitmap_or_agg("visitors")).alias("n"))
-            .groupBy(*keys).agg(F.sum("n").alias("visitors_count")))
+    """Distinct visitors for all roll-ups of day and channel; columns outside a level are NULL.
+
+    Each level is counted by itself, so that a task holds the groups of one level only.
+    """
+    def level(by_day: bool, depth: int) -> DataFrame:
+        kept = GRAIN[:1] * by_day + UTM[:depth]
+        keys = [F.lit(by_day).alias("by_day"), F.lit(depth).alias("channel_depth"), *kept]
+        merged = bitmaps.groupBy(*kept, "bucket").agg(F.bit_or("visitors").alias("visitors"))
+        counted = merged.groupBy(*keys).agg(F.coalesce(F.sum(F.bit_count("visitors")), F.lit(0)).cast("bigint").alias("visitors_count"))
+        return counted.select("by_day", "channel_depth", *[F.col(c) if c in kept else F.lit(None).cast(bitmaps.schema[c].dataType).alias(c) for c in GRAIN], "visitors_count")
+
+    return reduce(DataFrame.unionByName, [level(by_day, depth) for by_day in (True, False) for depth in range(len(UTM) + 1)])
 
 
 def visitors_at_any_level(spark: SparkSession, folder: str) -> DataFrame:

@@ -54,6 +54,16 @@ def job_folder(spark: SparkSession, job: str) -> str:
     return f"{shared_root(spark)}/adcredit/{job}/{uuid.uuid4().hex}"
 
 
+def store_columns(df: DataFrame, job: str) -> DataFrame:
+    """Like :func:`materialize`, but as Parquet: far smaller for tables of many repeated texts.
+
+    The rows come back in no order, and dealt anew by file size.
+    """
+    folder = job_folder(df.sparkSession, job)
+    df.write.parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)
+
+
 def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     jpath = jvm.org.apache.hadoop.fs.Path(path)

@@ -56,3 +56,11 @@ def test_many_visitors_fill_several_bitmaps(spark):
     counts = {(r.by_day, r.utm_source): r.visitors_count for r in reach.count_at_levels(reach.visitor_bitmaps(sessions)).where("channel_depth < 2").collect()}
     assert counts[True, None] == counts[False, None] == 70_000
     assert counts[True, "0"] == len({i % 70000 for i in range(0, 100_000, 3)})
+
+
+def test_scattered_visitors_have_small_bitmaps(spark):
+    """2,000 made-up visitors who each come on three of a hundred days."""
+    sessions = spark.range(6000).selectExpr("CAST(id % 2000 AS STRING) AS visitor_id", "TIMESTAMP_NTZ'2024-03-01 00:00:00' + make_dt_interval(CAST(id * 37 % 101 AS INT)) AS visit_date",
+                                            "'a' AS source", "'cpc' AS medium", "CAST(NULL AS STRING) AS campaign")
+    bitmaps = reach.visitor_bitmaps(sessions).collect()
+    assert sum(8 if isinstance(r.visitors, int) else len(r.visitors) for r in bitmaps) <= 16 * 6000
