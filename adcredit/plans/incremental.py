@@ -56,8 +56,9 @@ def credit_batch(store: PartTables, clicks: DataFrame, leads: DataFrame,
     store.append("clicks", clicks, by_visitor)
     store.append("leads", leads, by_visitor)
 
-    again = attr.credited_lead_rows(store.read("leads", schemas.LEADS, touched).join(visitors, "visitor_id", "left_semi"),
-                                    store.read("clicks", CLICKS, touched).join(visitors, "visitor_id", "left_semi"), cfg)
+    # Most visitors never become leads, and their clicks are left alone.
+    asked = materialize(store.read("leads", schemas.LEADS, touched).join(visitors, "visitor_id", "left_semi"))
+    again = attr.credited_lead_rows(asked, store.read("clicks", CLICKS, touched).join(asked.select("visitor_id").distinct(), "visitor_id", "left_semi"), cfg)
     again = materialize(again.where("_click IS NOT NULL"))
     touched = parts_of(again, by_lead)
     others = store.read("credited", again.schema, touched).join(visitors, "visitor_id", "left_anti")
@@ -103,13 +104,12 @@ class FunnelStore:
         store = PartTables(self.spark, self.root)
         if store.applied(batch_id):
             return self.funnel()
-        paid = materialize(touches.paid_sessions(batch.sessions, self.cfg))
+        paid = touches.paid_sessions(batch.sessions, self.cfg)
         before, now = credit_batch(store, paid, batch.leads, self.cfg)
         lead_sums = _lead_sums(before, -1, self.cfg).unionByName(_lead_sums(now, 1, self.cfg))
 
-        visits = paid.select(day("visit_date").alias("visit_date"), *UTM, "visitor_id").distinct()
-        new = materialize(visits.subtract(store.read("seen", SEEN, parts_of(visits, by_day()))))
-        store.append("seen", new, by_day())
+        visits = paid.select(day("visit_date").alias("visit_date"), *UTM, "visitor_id")
+        new = store.append("seen", visits.subtract(store.read("seen", SEEN, parts_of(visits, by_day()))), by_day())
         visit_sums = new.select(*GRAIN, F.lit(1).cast("long").alias("visits"),
                                 F.col("visitor_id").isNotNull().cast("long").alias("visitors_count"))
 

@@ -68,8 +68,9 @@ class PartTables:
         df.withColumn("part", part).hint("rebalance", F.col("part")).write.partitionBy("part").parquet(folder)
         return folder, [name.removeprefix("part=") for name in child_folders(self.spark, folder) if name.startswith("part=")]
 
-    def append(self, table: str, df: DataFrame, part: Column) -> None:
-        """Adds rows; a part in too many folders is written again as one."""
+    def append(self, table: str, df: DataFrame, part: Column) -> DataFrame:
+        """Adds rows and returns them, as stored where possible; a part in too many folders is written again as one."""
+        added = df
         live = self.folders(table)
         full = [p for p, folders in live.items() if len(folders) >= self.most_folders]
         if full:
@@ -77,6 +78,7 @@ class PartTables:
         folder, written = self._write(table, df, part)
         for p in written:
             live[p] = [folder] if p in full else [*live.get(p, []), folder]
+        return added if full else self.spark.read.schema(added.schema).parquet(folder).select(*added.columns)
 
     def replace(self, table: str, df: DataFrame, part: Column, parts: Sequence[str]) -> None:
         """Puts ``df`` in place of all rows of the given parts."""
