@@ -13,9 +13,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from adcredit import schemas
 from adcredit.config import AD_FEEDS, DEFAULT_CONFIG, AttributionConfig
+from adcredit.functions.columns import is_paid
 from adcredit.operators import touches
 from adcredit.plans.incremental import ATTRIBUTED, FunnelStore, credit_batch
 from adcredit.sources.parts import PartTables
@@ -52,12 +54,16 @@ def streaming_attributed_leads(spark: SparkSession, sessions_landing: str, leads
 
 # ---------------------------------------------------------------- daily funnel
 
+#: What the funnel needs of a session; a micro-batch is kept while it is merged, and landing pages are most of its size.
+VISITS = StructType([f for f in schemas.SESSIONS.fields if f.name not in ("landing_page", "content")])
+
+
 def _funnel_batches(store: FunnelStore):
     def apply(batch: DataFrame, batch_id: int) -> None:
         def part(kind: str, schema) -> DataFrame:
             return batch.where(F.col("_table") == kind).select(
                 *[F.col(f.name).cast(f.dataType) for f in schema.fields])
-        tables = MarketingTables(part("sessions", schemas.SESSIONS), part("leads", schemas.LEADS),
+        tables = MarketingTables(part("sessions", VISITS), part("leads", schemas.LEADS),
                                  part(AD_FEEDS[0], schemas.AD_SPEND), part(AD_FEEDS[1], schemas.AD_SPEND))
         # Each of the four tables is cut from the one micro-batch; keep it while they are written.
         batch.persist()
@@ -75,10 +81,11 @@ def streaming_campaign_funnel_daily(spark: SparkSession, landings: dict[str, str
     ``landings`` maps ``sessions``, ``leads``, ``vk_ads`` and ``ya_ads`` to folders.
     Each micro-batch is merged into a :class:`FunnelStore`, keyed by the batch id.
     """
-    readers = {"sessions": schemas.SESSIONS, "leads": schemas.LEADS,
+    readers = {"sessions": VISITS, "leads": schemas.LEADS,
                AD_FEEDS[0]: schemas.AD_SPEND, AD_FEEDS[1]: schemas.AD_SPEND}
     streams = [read_stream(spark, landings[name], schema).withColumn("_table", F.lit(name))
                for name, schema in readers.items()]
+    streams[0] = streams[0].where(is_paid(cfg=cfg))
     events = streams[0]
     for s in streams[1:]:
         events = events.unionByName(s, allowMissingColumns=True)
